@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.session import Sized, sized
+from halfstar.session import Sized, broadcast_max_rows, sized
 
 # The six effects of the full model, in fitting order.
 SIX_KEYS = ["movieId", "userId", "genres", "movie_age", "hour", "weekday"]
@@ -49,10 +49,15 @@ class EffectChain:
     def groups(self) -> int:
         return len(self.mu)
 
-    def effect(self, j: int, g: int, lams: tuple[float, ...]) -> Column:
-        """Effect of stage j in group g for lambdas ``lams`` (length >= j + 1)."""
-        s = F.col(f"s{j}_{g}_{self.sum_index[j][tuple(lams[:j])]}")
-        return F.try_divide(s, F.col(f"n{j}_{g}") + F.lit(float(lams[j])))
+    def effect(self, j: int, g: int | None, lams: tuple[float, ...]) -> Column:
+        """Effect of stage j in group g for lambdas ``lams`` (length >= j + 1).
+
+        ``g=None`` refers to the long form of the tables (one row per key and
+        group, see :func:`long_tables`), whose columns carry no group suffix.
+        """
+        tag = "" if g is None else f"_{g}"
+        s = F.col(f"s{j}{tag}_{self.sum_index[j][tuple(lams[:j])]}")
+        return F.try_divide(s, F.col(f"n{j}{tag}") + F.lit(float(lams[j])))
 
     def residual(self, k: int, g: int, prefix: tuple[float, ...]) -> Column:
         """rating - mu - effects of stages before k, for group g and a lambda prefix."""
@@ -120,70 +125,86 @@ def fit_chain(
     return chain
 
 
+def long_table(chain: EffectChain, j: int) -> DataFrame:
+    """Stage j's table with one row per (key, group): _k{j}, _g{j}, n{j}, s{j}_<prefix>."""
+    t = chain.tables[j].df
+    prefixes = chain.sum_index[j]
+    per_group = [
+        F.struct(
+            F.lit(g).alias(f"_g{j}"),
+            F.col(f"n{j}_{g}").alias(f"n{j}"),
+            *[F.col(f"s{j}_{g}_{i}").alias(f"s{j}_{i}") for i in prefixes.values()],
+        )
+        for g in range(chain.groups)
+    ]
+    return t.select(f"_k{j}", F.inline(F.array(*per_group)))
+
+
 def score_chain(test: DataFrame, chain: EffectChain, group_col: str | None = None) -> DataFrame:
     """Test rows with ``pred_<v>`` per variant and ``missing``.
 
     ``group_col`` (0-based) picks each row's training group; without it every
     row uses group 0. An effect absent for a row's key (or fitted on no rows of
-    its group) counts 0 and sets ``missing``.
+    its group) counts 0 and sets ``missing``. With several groups the effect
+    tables are joined in long form on (key, group), so each prediction is one
+    plain sum instead of a choice among the groups.
     """
-    rows = with_effects(test, chain)
-    g_of = F.col(group_col) if group_col else F.lit(0)
-
-    def by_group(make) -> Column:
-        if chain.groups == 1:
-            return make(0)
-        out = None
-        for g in range(chain.groups):
-            out = (F.when(g_of == g, make(g)) if out is None else out.when(g_of == g, make(g)))
-        return out
+    if chain.groups == 1:
+        rows = with_effects(test, chain)
+        g = 0
+        mu = F.lit(chain.mu[0])
+    else:
+        rows = test
+        for j, key in enumerate(chain.keys):
+            side = long_table(chain, j)
+            if chain.tables[j].rows * chain.groups <= broadcast_max_rows(test.sparkSession):
+                side = F.broadcast(side)
+            cond = F.col(key).eqNullSafe(F.col(f"_k{j}")) & (F.col(group_col) == F.col(f"_g{j}"))
+            rows = rows.join(side, cond, "left").drop(f"_k{j}", f"_g{j}")
+        g = None
+        mu = None
+        for gi in range(chain.groups):
+            hit = F.col(group_col) == gi
+            mu = F.when(hit, F.lit(chain.mu[gi])) if mu is None else mu.when(hit, F.lit(chain.mu[gi]))
+    tag = "" if g is None else f"_{g}"
 
     def pred(v):
-        def make(g):
-            total = F.lit(chain.mu[g])
-            for j in range(len(chain.keys)):
-                total = total + F.coalesce(chain.effect(j, g, v), F.lit(0.0))
-            return total
-        return by_group(make)
-
-    def missing_of(g):
-        flag = F.lit(False)
+        total = mu
         for j in range(len(chain.keys)):
-            n = F.col(f"n{j}_{g}")
-            flag = flag | n.isNull() | (n == 0)
-        return flag
+            total = total + F.coalesce(chain.effect(j, g, v), F.lit(0.0))
+        return total
 
+    missing = F.lit(False)
+    for j in range(len(chain.keys)):
+        n = F.col(f"n{j}{tag}")
+        missing = missing | n.isNull() | (n == 0)
     return rows.select(
         *test.columns,
         *[pred(v).alias(f"pred_{i}") for i, v in enumerate(chain.variants)],
-        by_group(missing_of).alias("missing"),
+        missing.alias("missing"),
     )
 
 
 def rmse_by_group(scored: DataFrame, chain: EffectChain, group_col: str | None = None) -> list[dict]:
-    """Per group and variant: rmse, n, n_missing (one aggregate over the scored rows)."""
+    """Per group and variant: rmse, n, n_missing (one aggregate grouped by the row's group)."""
     g_of = F.col(group_col) if group_col else F.lit(0)
-    aggs = []
-    for g in range(chain.groups):
-        mine = g_of == g
-        aggs.append(F.count_if(mine).alias(f"n_{g}"))
-        aggs.append(F.count_if(mine & F.col("missing")).alias(f"m_{g}"))
-        for i in range(len(chain.variants)):
-            err = F.pow(F.col("rating") - F.col(f"pred_{i}"), 2)
-            aggs.append(F.avg(F.when(mine, err)).alias(f"e_{g}_{i}"))
-    row = scored.agg(*aggs).collect()[0]
+    aggs = [F.count(F.lit(1)).alias("n"), F.count_if(F.col("missing")).alias("m")]
+    for i in range(len(chain.variants)):
+        aggs.append(F.avg(F.pow(F.col("rating") - F.col(f"pred_{i}"), 2)).alias(f"e_{i}"))
+    rows = {r["_g"]: r for r in scored.groupBy(g_of.alias("_g")).agg(*aggs).collect()}
     out = []
     for g in range(chain.groups):
+        row = rows.get(g)
         for i, v in enumerate(chain.variants):
-            mse = row[f"e_{g}_{i}"]
+            mse = None if row is None else row[f"e_{i}"]
             out.append(
                 {
                     "group": g,
                     "variant": i,
                     "lambdas": v,
                     "rmse": None if mse is None else float(mse) ** 0.5,
-                    "n": int(row[f"n_{g}"]),
-                    "n_missing": int(row[f"m_{g}"]),
+                    "n": 0 if row is None else int(row["n"]),
+                    "n_missing": 0 if row is None else int(row["m"]),
                 }
             )
     return out

@@ -33,7 +33,14 @@ REDELIVERY_WINDOW = "7 days"
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed events as a stream, each event_id once (first arrival within the window)."""
     raw = tables.rating_feed_stream(spark, data_dir)
-    return raw.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["event_id"])
+    # Watermarks need a zoned timestamp; the arrival time is stored without a
+    # zone, so a zoned copy drives the watermark and is dropped afterwards.
+    return (
+        raw.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+        .withWatermark("_arrival", REDELIVERY_WINDOW)
+        .dropDuplicatesWithinWatermark(["event_id"])
+        .drop("_arrival")
+    )
 
 
 def _part(batch_id: int) -> str:
