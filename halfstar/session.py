@@ -1,6 +1,6 @@
 """Session-level helpers: the shared work folder, materialization, broadcast checks.
 
-Jobs never choose a machine-local folder. The shared folder is read from the
+On a cluster, jobs never choose a machine-local folder. The shared folder is read from the
 session: ``spark.halfstar.store`` if set, else ``spark.checkpoint.dir`` (the
 folder the cluster names for reliable checkpoints). Lineage is cut with
 ``DataFrame.checkpoint`` into that same folder, so a lost executor costs a
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +23,25 @@ DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder all executors share, as configured on the session."""
-    conf = spark.sparkContext.getConf()
+    """The folder all executors share, as configured on the session.
+
+    On a cluster the folder must be configured. A local-mode session (one
+    machine, so a local folder is shared by construction) without one gets a
+    fresh folder of its own, which is also registered as its checkpoint folder.
+    """
+    sc = spark.sparkContext
+    conf = sc.getConf()
     for key in ("spark.halfstar.store", "spark.checkpoint.dir"):
         value = spark.conf.get(key, None) or conf.get(key, None)
         if value:
             return value.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
+    if sc.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="halfstar-")
+        sc.setCheckpointDir(folder)
+        return folder
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or spark.halfstar.store) "
         "to a folder that every executor can read and write."
