@@ -55,12 +55,12 @@ def feed_problem():
     return rating_problem("rating", None)
 
 
-def dedupe_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(feed events, quarantined events).
+def first_arrivals(feed: DataFrame) -> DataFrame:
+    """One row per event_id: its first delivery (earliest received_at).
 
-    Deliveries of one event_id collapse to the first arrival (earliest
-    received_at); events whose rating is not on the star scale are set aside.
-    One grouped aggregate keyed by event_id: redeliveries are combined map-side.
+    One grouped aggregate keyed by event_id, so redeliveries are combined
+    map-side before the shuffle. Equal received_at values are broken by the
+    event's content, which makes the choice independent of row order.
     """
     first = F.min(
         F.struct(
@@ -71,15 +71,29 @@ def dedupe_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.col("rated_at"),
         )
     ).alias("f")
-    events = feed.groupBy("event_id").agg(first).select(
+    return feed.groupBy("event_id").agg(first).select(
         "event_id", "f.userId", "f.movieId", "f.rating", "f.rated_at", "f.received_at"
     )
+
+
+def split_valid_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(events with a star rating, the others with a ``reason``)."""
     tagged = events.withColumn("reason", feed_problem())
     good = tagged.filter(F.col("reason").isNull()).drop("reason")
     bad = tagged.filter(F.col("reason").isNotNull())
     return good, bad
 
 
+def dedupe_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(feed events, quarantined events).
+
+    Deliveries of one event_id collapse to the first arrival; if that arrival
+    has no rating on the star scale the event is set aside, even when a later
+    redelivery carries a valid one.
+    """
+    return split_valid_events(first_arrivals(feed))
+
+
 def feed_as_ratings(events: DataFrame) -> DataFrame:
     """Feed events as rating rows: timestamp = whole epoch seconds of rated_at (UTC)."""
     return events.select(

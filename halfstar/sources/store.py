@@ -100,10 +100,17 @@ class TableStore:
         return f"{self.root}/{name}"
 
     # -- API -----------------------------------------------------------------
-    def write(self, df: DataFrame, name: str, part: str = WHOLE) -> str:
-        """Write ``df`` as a new snapshot of ``name`` (or of one part of it)."""
+    def write(self, df: DataFrame, name: str, part: str = WHOLE, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as a new snapshot of ``name`` (or of one part of it).
+
+        ``partition_by`` lays the snapshot out in Hive-style folders by those
+        columns, so readers that filter on them skip the other folders.
+        """
         target = f"{self.root}/{name}/{part_name(part)}/v={_stamp()}"
-        df.write.parquet(target)
+        writer = df.write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
         return target
 
     def latest_paths(self, name: str) -> list[str]:

@@ -1,22 +1,27 @@
 """Structured Streaming jobs over the live rating feed.
 
-Both jobs read the feed folder as a file stream, drop redelivered events with
-a bounded state (``dropDuplicatesWithinWatermark`` on event_id with a
-watermark on received_at), and hand each micro-batch to ``foreachBatch``:
-
-* the batch is written as its own snapshot part named by the batch id, so a
-  batch replayed after a failure replaces its earlier attempt instead of
-  adding rows twice;
-* offsets and dedup state live in a checkpoint folder in the shared store, so
-  a stopped job resumes where it left off.
-
-Readers of the sink take every part's newest snapshot; the upsert job reads
-"clean ratings + all parts" through the same latest-wins aggregate as the
-batch cleaning, which makes the merge order-independent and idempotent.
+Both jobs read the feed folder as a file stream and hand each micro-batch to
+``foreachBatch``, where redeliveries are removed exactly:
+
+* inside the micro-batch, every event_id collapses to its first arrival
+  (earliest received_at) with one grouped aggregate;
+* across micro-batches, an anti join drops event_ids that an earlier batch
+  already recorded. Each batch records its new events (valid or not) as its
+  own part of an event log, laid out by arrival day, so the anti join reads
+  only the days a redelivery can still come from (``redelivery_days``)
+  instead of the whole history.
+
+Each batch's outputs are written as a snapshot part named by the batch id, so
+a batch replayed after a failure replaces its earlier attempt instead of
+adding rows twice, and it compares itself only with strictly earlier batches.
+Offsets live in a checkpoint folder in the shared store, so a stopped job
+resumes where it left off.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,28 +30,41 @@ from halfstar.operators import cleaning
 from halfstar.plans.models import score_events, six_effect_model
 from halfstar.plans.workspace import Workspace
 from halfstar.sources import tables
+from halfstar.sources.store import part_name
 
-# How long a redelivery of an event is recognized after its first arrival.
-REDELIVERY_WINDOW = "7 days"
-
+# How long after its first arrival a redelivery of an event is still recognized.
+REDELIVERY_DAYS = 7
 
-def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed events as a stream, each event_id once (first arrival within the window)."""
-    raw = tables.rating_feed_stream(spark, data_dir)
-    # Watermarks need a zoned timestamp; the arrival time is stored without a
-    # zone, so a zoned copy drives the watermark and is dropped afterwards.
-    return (
-        raw.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", REDELIVERY_WINDOW)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("_arrival")
-    )
+PREDICTION_SCHEMA = "event_id long, userId long, movieId long, rating double, prediction double, missing boolean"
 
 
 def _part(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
+def new_events(ws: Workspace, log: str, batch: DataFrame, batch_id: int, redelivery_days: int) -> DataFrame:
+    """First arrivals in ``batch`` not recorded by an earlier batch; recorded in ``log`` and returned.
+
+    The returned frame is read back from the written log part, so the batch's
+    source files are scanned once for all outputs of the batch.
+    """
+    first = cleaning.first_arrivals(batch).withColumn("day", F.to_date("received_at"))
+    here = part_name(_part(batch_id))
+    earlier = [p for p in ws.store.latest_paths(log) if p.rstrip("/").split("/")[-2] < here]
+    if earlier:
+        start = batch.agg(F.min("received_at")).collect()[0][0]
+        if start is not None:
+            cutoff = start.date() - dt.timedelta(days=redelivery_days)
+            seen = (
+                ws.spark.read.parquet(*earlier)
+                .where(F.col("day") >= F.lit(cutoff))
+                .select("event_id")
+            )
+            first = first.join(seen, "event_id", "left_anti")
+    target = ws.store.write(first, log, _part(batch_id), partition_by=["day"])
+    return ws.spark.read.parquet(target).drop("day")
+
+
 def _run(stream: DataFrame, ws: Workspace, name: str, handle) -> None:
     query = (
         stream.writeStream.foreachBatch(handle)
@@ -57,37 +75,45 @@ def _run(stream: DataFrame, ws: Workspace, name: str, handle) -> None:
     query.awaitTermination()
 
 
-def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_feed(
+    spark: SparkSession, data_dir: str, redelivery_days: int = REDELIVERY_DAYS
+) -> DataFrame:
     """Score each feed event once with the saved six-effect model; invalid events quarantined."""
     ws = Workspace(spark, data_dir)
     model = six_effect_model(spark, data_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reason", cleaning.feed_problem())
-        ws.store.write(tagged.where(F.col("reason").isNotNull()), "stream_feed_quarantine", _part(batch_id))
-        good = tagged.where(F.col("reason").isNull()).drop("reason")
+        events = new_events(ws, "stream_score_events", batch, batch_id, redelivery_days)
+        good, bad = cleaning.split_valid_events(events)
+        ws.store.write(bad, "stream_feed_quarantine", _part(batch_id))
         ws.store.write(score_events(ws, good, model), "stream_feed_predictions", _part(batch_id))
 
-    _run(feed_stream(spark, data_dir), ws, "score_feed", handle)
+    _run(tables.rating_feed_stream(spark, data_dir), ws, "score_feed", handle)
     if not ws.store.exists("stream_feed_predictions"):
-        return spark.createDataFrame(
-            [], "event_id long, userId long, movieId long, rating double, prediction double, missing boolean"
-        )
+        return spark.createDataFrame([], PREDICTION_SCHEMA)
     return ws.store.read("stream_feed_predictions")
 
 
-def stream_upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean ratings with the streamed feed events merged in, latest rating per pair winning."""
+def stream_upsert_ratings(
+    spark: SparkSession, data_dir: str, redelivery_days: int = REDELIVERY_DAYS
+) -> DataFrame:
+    """Clean ratings with the streamed feed events merged in, latest rating per pair winning.
+
+    Each batch writes its events as rating rows (one latest row per pair); the
+    table is the latest-wins aggregate over the clean ratings and all batch
+    parts, which is independent of arrival order and of replays.
+    """
     ws = Workspace(spark, data_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good = batch.where(cleaning.feed_problem().isNull())
+        events = new_events(ws, "stream_upsert_events", batch, batch_id, redelivery_days)
+        good, _ = cleaning.split_valid_events(events)
         rows = good.select(
             "userId", "movieId", "rating", epoch_seconds_of_ntz("rated_at").alias("timestamp")
         )
         ws.store.write(cleaning.latest_per_pair(rows), "stream_rating_updates", _part(batch_id))
 
-    _run(feed_stream(spark, data_dir), ws, "upsert_ratings", handle)
+    _run(tables.rating_feed_stream(spark, data_dir), ws, "upsert_ratings", handle)
     merged = ws.clean()
     if ws.store.exists("stream_rating_updates"):
         merged = merged.unionByName(ws.store.read("stream_rating_updates"))
