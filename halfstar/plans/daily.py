@@ -21,10 +21,31 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.calendar import epoch_seconds_of_ntz
+from halfstar.plans.ingest import CLEAN_CTE, FEED_CTE
 from halfstar.plans.workspace import Workspace
 
 DAILY_LAMBDA = 4.75
 
+# SQL restatement for DuckDB over the input tables: the rows of every feed day
+# rebuilt in full (clean rows plus events rated up to that day, latest per pair).
+DAILY_MOVIE_EFFECTS_SQL = f"""WITH {CLEAN_CTE}, {FEED_CTE},
+fr AS (SELECT userId, movieId, rating, CAST(floor(epoch_us(rated_at) / 1000000.0) AS BIGINT) AS "timestamp",
+              CAST(rated_at AS DATE) AS day FROM feed),
+days AS (SELECT DISTINCT day FROM fr),
+rows_d AS (
+  SELECT d.day, c.userId, c.movieId, c.rating, c."timestamp" FROM days d CROSS JOIN clean c
+  UNION ALL
+  SELECT d.day, f.userId, f.movieId, f.rating, f."timestamp" FROM days d JOIN fr f ON f.day <= d.day),
+win AS (
+  SELECT day, movieId, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY day, userId, movieId ORDER BY "timestamp" DESC, rating DESC) AS rn
+    FROM rows_d) WHERE rn = 1),
+mus AS (SELECT day, avg(rating) AS mu FROM win GROUP BY day),
+rated AS (SELECT DISTINCT day, movieId FROM fr)
+SELECT r.day, r.movieId, m.mu, sum(w.rating - m.mu) / (count(*) + {DAILY_LAMBDA}) AS b_i, count(*) AS n_i
+FROM rated r JOIN mus m ON m.day = r.day JOIN win w ON w.day = r.day AND w.movieId = r.movieId
+GROUP BY r.day, r.movieId, m.mu"""
+
 
 def daily_effects(clean: DataFrame, events: DataFrame, lam: float = DAILY_LAMBDA) -> DataFrame:
     """day, movieId, mu, b_i, n_i for every (UTC day of rated_at, movie with an event that day)."""

@@ -62,7 +62,7 @@ RATINGS_PER_USER_SQL = f"WITH {ENRICHED_CTE} SELECT userId, count(*) AS n_rating
 RATINGS_PER_MOVIE_SQL = f"WITH {ENRICHED_CTE} SELECT movieId, count(*) AS n_ratings FROM clean GROUP BY movieId"
 
 
-def _histogram_sql(source: str, bins: int, count_name: str) -> str:
+def histogram_sql(source: str, bins: int, count_name: str) -> str:
     return f"""{source},
 mm AS (SELECT min(v) AS lo, max(v) AS hi FROM vals),
 binned AS (
@@ -75,11 +75,11 @@ SELECT CAST(b.bin AS INTEGER) AS bin, mm.lo + (b.bin - 1) * ((mm.hi - mm.lo) / {
 FROM range(1, {bins} + 1) b(bin) CROSS JOIN mm LEFT JOIN counts c ON c.bin = b.bin"""
 
 
-HIST_USER_ACTIVITY_SQL = _histogram_sql(
+HIST_USER_ACTIVITY_SQL = histogram_sql(
     f"WITH {ENRICHED_CTE}, vals AS (SELECT log10(count(*)) AS v FROM clean GROUP BY userId)", 30, "n_users"
 )
 
-HIST_MOVIE_POPULARITY_SQL = _histogram_sql(
+HIST_MOVIE_POPULARITY_SQL = histogram_sql(
     f"WITH {ENRICHED_CTE}, vals AS (SELECT log10(count(*)) AS v FROM clean GROUP BY movieId)", 30, "n_movies"
 )
 

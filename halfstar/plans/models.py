@@ -131,6 +131,27 @@ ERROR_BY_TITLE_SQL = _errors_sql(
     "rank() OVER (ORDER BY error ASC) <= 5 AS bottom5 FROM per_title",
 )
 
+SCORE_FEED_SQL = (
+    f"WITH {TRAIN_CTE},\n{TEST_CTE},\n{chain_sql(effects.SIX_KEYS, [4.75] * 6)}\n"
+    "SELECT event_id, userId, movieId, rating, pred AS prediction, missing FROM scored"
+)
+
+
+def _six_effect_model_sql() -> str:
+    keys = effects.SIX_KEYS
+    body = chain_sql(keys, [4.75] * 6).rsplit(",\nscored AS", 1)[0]
+    texts = {
+        "movie_age": "CASE WHEN k = floor(k) THEN CAST(CAST(k AS BIGINT) AS VARCHAR) ELSE CAST(k AS VARCHAR) END",
+    }
+    parts = ["SELECT 'mu' AS effect, CAST(NULL AS VARCHAR) AS key, mu AS b, CAST(NULL AS BIGINT) AS n FROM mu"]
+    for j, key in enumerate(keys):
+        text = texts.get(key, "CAST(k AS VARCHAR)")
+        parts.append(f"SELECT '{key}', {text}, b, n FROM e{j}")
+    return f"WITH {TRAIN_CTE},\ntest AS (SELECT * FROM full_rows WHERE false),\n{body}\n" + "\nUNION ALL\n".join(parts)
+
+
+SIX_EFFECT_MODEL_SQL = _six_effect_model_sql()
+
 MOVIE_SUMS_SQL = """WITH {clean},
 mu AS (SELECT avg(rating) AS mu FROM clean)
 SELECT movieId, sum(rating - mu) AS s, count(*) AS n_i FROM clean, mu GROUP BY movieId"""
@@ -149,6 +170,20 @@ def _sums_sql() -> tuple[str, str]:
 
 MOVIE_SUMS_SQL, SHRINKAGE_COMPARE_SQL = _sums_sql()
 
+
+def _hist_effect_sql() -> str:
+    from halfstar.plans.explore import histogram_sql
+    from halfstar.plans.ingest import CLEAN_CTE
+
+    source = (
+        f"WITH {CLEAN_CTE}, mu AS (SELECT avg(rating) AS mu FROM clean), "
+        "vals AS (SELECT sum(rating - mu) / count(*) AS v FROM clean, mu GROUP BY movieId)"
+    )
+    return histogram_sql(source, 10, "n_movies")
+
+
+HIST_EFFECT_SQL = _hist_effect_sql()
+
 # -- jobs ------------------------------------------------------------------------
 
 

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.calendar import epoch_seconds_of_ntz
 from halfstar.operators import cleaning
-from halfstar.plans.models import score_events, six_effect_model
+from halfstar.plans.ingest import CLEAN_CTE, FEED_CTE
+from halfstar.plans.models import SCORE_FEED_SQL, score_events, six_effect_model
 from halfstar.plans.workspace import Workspace
 from halfstar.sources import tables
 from halfstar.sources.store import part_name
@@ -35,6 +36,20 @@ from halfstar.sources.store import part_name
 # How long after its first arrival a redelivery of an event is still recognized.
 REDELIVERY_DAYS = 7
 
+# SQL restatements of the final tables after the whole stream, for DuckDB
+# over the input tables: streamed scoring ends where batch scoring does, and
+# the merged ratings are the latest row per pair over clean rows and events.
+STREAM_SCORE_FEED_SQL = SCORE_FEED_SQL
+
+STREAM_UPSERT_RATINGS_SQL = f"""WITH {CLEAN_CTE}, {FEED_CTE},
+both_rows AS (
+  SELECT userId, movieId, rating, "timestamp" FROM clean
+  UNION ALL
+  SELECT userId, movieId, rating, CAST(floor(epoch_us(rated_at) / 1000000.0) AS BIGINT) FROM feed)
+SELECT userId, movieId, rating, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId, movieId ORDER BY "timestamp" DESC, rating DESC) AS rn
+  FROM both_rows) WHERE rn = 1"""
+
 PREDICTION_SCHEMA = "event_id long, userId long, movieId long, rating double, prediction double, missing boolean"
 
 
