@@ -85,8 +85,12 @@ def rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_feed_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """The rating feed as a file stream: new files in the folder arrive as new events."""
-    reader = spark.readStream.schema(FEED).option("pathGlobFilter", "rating_feed*.parquet")
+    """The rating feed as a file stream: every new ``rating_feed*.parquet`` file or folder is new events.
+
+    The glob is on the path, so drops written as single files and drops
+    written by Spark as folders of part files are both picked up.
+    """
+    reader = spark.readStream.schema(FEED)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/rating_feed*.parquet")
