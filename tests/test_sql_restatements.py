@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from halfstar.plans import daily, explore, ingest, models
+from halfstar.plans import daily, explore, ingest, models, quality
 from halfstar.streaming import feed
 from helpers import bag_difference, duck_rows, rows_of
 
@@ -67,6 +67,7 @@ CASES = [
     ("stream_score_feed", feed.stream_score_feed, feed.STREAM_SCORE_FEED_SQL),
     ("stream_upsert_ratings", feed.stream_upsert_ratings, feed.STREAM_UPSERT_RATINGS_SQL),
     ("daily_movie_effects", daily.daily_movie_effects, daily.DAILY_MOVIE_EFFECTS_SQL),
+    ("quarantine_summary", quality.quarantine_summary, quality.QUARANTINE_SUMMARY_SQL),
 ]
 
 
