@@ -9,18 +9,27 @@ the residual of all earlier stages:
 One operator serves a single fit and a whole cross-validation grid:
 
 * **groups** are training sets given as row conditions (one ``True`` group for
-  a plain fit; "held-out fold is not f" for fold f). Each group has its own mu
-  and its own effect columns, so rows are never copied per fold.
+  a plain fit; "held-out fold is not f" for fold f). Each training row is
+  expanded once per group it trains (a narrow ``explode`` inside the task, no
+  shuffle), tagged with the group id ``_g``. Every group has its own mu and
+  its own effects; tables are in long form, one row per (key, group).
 * **variants** are lambda vectors (one lambda per stage). The sums of stage k
-  depend only on the lambdas of stages before k, so an effect table stores one
-  sum column per distinct lambda prefix and one count column per group; the
-  effect for a variant is ``s / (n + lambda)``, a column expression.
-
-Each stage is one grouped aggregate (partial aggregation before the shuffle,
-so a hot key costs nothing extra) over the training rows joined to the
-earlier effect tables. Effect tables are checkpointed to the shared folder and
-counted, then broadcast if their size allows, else shuffle-joined. Keys are
-matched null-safely: a null key is a group of its own.
+  depend only on the lambdas of stages before k, so the stage aggregate has one
+  sum column per distinct lambda prefix. The effect ``s / (n + lambda)`` for
+  every distinct prefix including stage k is computed inside the small effect
+  table, so the per-row work of later stages and of scoring is a few
+  subtractions, never a division.
+
+Rows stay narrow (a row copy carries only its own group's effect columns),
+which keeps every join and aggregate inside whole-stage code generation with
+methods small enough for the JIT; a wide row with every group's columns was
+several times slower.
+
+Each stage is one grouped aggregate keyed by (key, group), with partial
+aggregation before the shuffle, so a hot key costs nothing extra. Effect
+tables are checkpointed to the shared folder and counted, then broadcast if
+their size allows, else shuffle-joined. Keys are matched null-safely: a null
+key is a group of its own.
 """
 
 from __future__ import annotations
@@ -31,11 +40,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.session import Sized, broadcast_max_rows, sized
+from halfstar.session import Sized, sized
 
 # The six effects of the full model, in fitting order.
 SIX_KEYS = ["movieId", "userId", "genres", "movie_age", "hour", "weekday"]
 
+GROUP = "_g"
+
 
 @dataclass
 class EffectChain:
@@ -43,27 +54,27 @@ class EffectChain:
     variants: list[tuple[float, ...]]
     mu: list[float]
     tables: list[Sized] = field(default_factory=list)
-    sum_index: list[dict[tuple, int]] = field(default_factory=list)
+    effect_index: list[dict[tuple, int]] = field(default_factory=list)
 
     @property
     def groups(self) -> int:
         return len(self.mu)
 
-    def effect(self, j: int, g: int | None, lams: tuple[float, ...]) -> Column:
-        """Effect of stage j in group g for lambdas ``lams`` (length >= j + 1).
+    def mu_of(self, group: Column) -> Column:
+        """mu of the row's training group."""
+        if self.groups == 1:
+            return F.lit(self.mu[0])
+        return F.element_at(F.array(*[F.lit(m) for m in self.mu]), group + F.lit(1))
 
-        ``g=None`` refers to the long form of the tables (one row per key and
-        group, see :func:`long_tables`), whose columns carry no group suffix.
-        """
-        tag = "" if g is None else f"_{g}"
-        s = F.col(f"s{j}{tag}_{self.sum_index[j][tuple(lams[:j])]}")
-        return F.try_divide(s, F.col(f"n{j}{tag}") + F.lit(float(lams[j])))
+    def effect(self, j: int, lams: tuple[float, ...]) -> Column:
+        """Effect column of stage j for lambdas ``lams`` (length >= j + 1), once stage j is joined."""
+        return F.col(f"b{j}_{self.effect_index[j][tuple(lams[:j + 1])]}")
 
-    def residual(self, k: int, g: int, prefix: tuple[float, ...]) -> Column:
-        """rating - mu - effects of stages before k, for group g and a lambda prefix."""
-        out = F.col("rating") - F.lit(self.mu[g])
+    def residual(self, k: int, group: Column, prefix: tuple[float, ...]) -> Column:
+        """rating - mu - effects of stages before k, for a lambda prefix."""
+        out = F.col("rating") - self.mu_of(group)
         for j in range(k):
-            out = out - self.effect(j, g, prefix)
+            out = out - self.effect(j, prefix)
         return out
 
 
@@ -74,17 +85,21 @@ def _prefixes(variants, k: int) -> dict[tuple, int]:
     return index
 
 
-def _join_stage(rows: DataFrame, key: str, j: int, table: Sized) -> DataFrame:
-    side = table.for_join()
+def _join_stage(rows: DataFrame, key: str, j: int, table: Sized, group: Column | None) -> DataFrame:
     cond = F.col(key).eqNullSafe(F.col(f"_k{j}"))
-    return rows.join(side, cond, "left").drop(f"_k{j}")
+    if group is not None:
+        cond = cond & (group == F.col(f"_g{j}"))
+    return rows.join(table.for_join(), cond, "left").drop(f"_k{j}", f"_g{j}")
 
 
-def with_effects(rows: DataFrame, chain: EffectChain, upto: int | None = None) -> DataFrame:
-    """Rows with the sum and count columns of stages < ``upto`` attached (left joins)."""
+def with_effects(rows: DataFrame, chain: EffectChain, upto: int | None = None, group: Column | None = None) -> DataFrame:
+    """Rows with n{j} and b{j}_* of stages < ``upto`` attached (left joins on key and group)."""
     upto = len(chain.tables) if upto is None else upto
+    if chain.groups > 1 and group is None:
+        raise ValueError("a chain fitted on several groups needs the row's group")
+    g = group if chain.groups > 1 else None
     for j in range(upto):
-        rows = _join_stage(rows, chain.keys[j], j, chain.tables[j])
+        rows = _join_stage(rows, chain.keys[j], j, chain.tables[j], g)
     return rows
 
 
@@ -104,80 +119,61 @@ def fit_chain(
     if any(len(v) != len(keys) for v in variants):
         raise ValueError("every variant needs one lambda per key")
     need = list(dict.fromkeys(["rating", *keys]))
-    conds = [c.alias(f"_in{g}") for g, c in enumerate(groups)]
-    base = train.select(*need, *conds)
-    mus = base.agg(
-        *[F.avg(F.when(F.col(f"_in{g}"), F.col("rating"))).alias(f"mu{g}") for g in range(len(groups))]
-    ).collect()[0]
-    chain = EffectChain(keys=keys, variants=variants, mu=[float(mus[f"mu{g}"]) for g in range(len(groups))])
+    if len(groups) == 1:
+        base = train.where(groups[0]).select(*need, F.lit(0).alias(GROUP))
+    else:
+        member = F.filter(
+            F.array(*[F.when(c, F.lit(g)) for g, c in enumerate(groups)]), lambda x: x.isNotNull()
+        )
+        base = train.select(*need, F.explode(member).alias(GROUP))
+    found = {r[GROUP]: r["mu"] for r in base.groupBy(GROUP).agg(F.avg("rating").alias("mu")).collect()}
+    empty = [g for g in range(len(groups)) if found.get(g) is None]
+    if empty:
+        raise ValueError(f"training groups without rows: {empty}")
+    chain = EffectChain(keys=keys, variants=variants, mu=[float(found[g]) for g in range(len(groups))])
+    group = F.col(GROUP)
     for k, key in enumerate(keys):
         prefixes = _prefixes(variants, k)
-        chain.sum_index.append(prefixes)
-        rows = with_effects(base, chain, k)
-        aggs = []
-        for g in range(len(groups)):
-            inside = F.col(f"_in{g}")
-            aggs.append(F.count_if(inside).alias(f"n{k}_{g}"))
-            for p, i in prefixes.items():
-                aggs.append(F.sum(F.when(inside, chain.residual(k, g, p))).alias(f"s{k}_{g}_{i}"))
-        table = rows.groupBy(F.col(key).alias(f"_k{k}")).agg(*aggs)
+        effects_k = _prefixes(variants, k + 1)
+        rows = with_effects(base, chain, k, group)
+        aggs = [F.count(F.lit(1)).alias(f"n{k}")]
+        for p, i in prefixes.items():
+            aggs.append(F.sum(chain.residual(k, group, p)).alias(f"_s{i}"))
+        sums = rows.groupBy(F.col(key).alias(f"_k{k}"), group.alias(f"_g{k}")).agg(*aggs)
+        table = sums.select(
+            f"_k{k}",
+            f"_g{k}",
+            f"n{k}",
+            *[
+                F.try_divide(F.col(f"_s{prefixes[p[:k]]}"), F.col(f"n{k}") + F.lit(p[k])).alias(f"b{k}_{i}")
+                for p, i in effects_k.items()
+            ],
+        )
+        chain.effect_index.append(effects_k)
         chain.tables.append(sized(table))
     return chain
 
 
-def long_table(chain: EffectChain, j: int) -> DataFrame:
-    """Stage j's table with one row per (key, group): _k{j}, _g{j}, n{j}, s{j}_<prefix>."""
-    t = chain.tables[j].df
-    prefixes = chain.sum_index[j]
-    per_group = [
-        F.struct(
-            F.lit(g).alias(f"_g{j}"),
-            F.col(f"n{j}_{g}").alias(f"n{j}"),
-            *[F.col(f"s{j}_{g}_{i}").alias(f"s{j}_{i}") for i in prefixes.values()],
-        )
-        for g in range(chain.groups)
-    ]
-    return t.select(f"_k{j}", F.inline(F.array(*per_group)))
-
-
 def score_chain(test: DataFrame, chain: EffectChain, group_col: str | None = None) -> DataFrame:
     """Test rows with ``pred_<v>`` per variant and ``missing``.
 
     ``group_col`` (0-based) picks each row's training group; without it every
-    row uses group 0. An effect absent for a row's key (or fitted on no rows of
-    its group) counts 0 and sets ``missing``. With several groups the effect
-    tables are joined in long form on (key, group), so each prediction is one
-    plain sum instead of a choice among the groups.
+    row uses group 0. An effect absent for a row's key (no training row of its
+    group) counts 0 and sets ``missing``.
     """
-    if chain.groups == 1:
-        rows = with_effects(test, chain)
-        g = 0
-        mu = F.lit(chain.mu[0])
-    else:
-        rows = test
-        for j, key in enumerate(chain.keys):
-            side = long_table(chain, j)
-            if chain.tables[j].rows * chain.groups <= broadcast_max_rows(test.sparkSession):
-                side = F.broadcast(side)
-            cond = F.col(key).eqNullSafe(F.col(f"_k{j}")) & (F.col(group_col) == F.col(f"_g{j}"))
-            rows = rows.join(side, cond, "left").drop(f"_k{j}", f"_g{j}")
-        g = None
-        mu = None
-        for gi in range(chain.groups):
-            hit = F.col(group_col) == gi
-            mu = F.when(hit, F.lit(chain.mu[gi])) if mu is None else mu.when(hit, F.lit(chain.mu[gi]))
-    tag = "" if g is None else f"_{g}"
+    group = F.col(group_col) if group_col else F.lit(0)
+    rows = with_effects(test, chain, group=group)
+    mu = chain.mu_of(group)
 
     def pred(v):
         total = mu
         for j in range(len(chain.keys)):
-            total = total + F.coalesce(chain.effect(j, g, v), F.lit(0.0))
+            total = total + F.coalesce(chain.effect(j, v), F.lit(0.0))
         return total
 
     missing = F.lit(False)
     for j in range(len(chain.keys)):
-        n = F.col(f"n{j}{tag}")
-        missing = missing | n.isNull() | (n == 0)
+        missing = missing | F.col(f"n{j}").isNull()
     return rows.select(
         *test.columns,
         *[pred(v).alias(f"pred_{i}") for i, v in enumerate(chain.variants)],
@@ -225,13 +221,13 @@ def effect_rows(chain: EffectChain, variant: int = 0) -> DataFrame:
     v = chain.variants[variant]
     parts = [spark.createDataFrame([("mu", None, chain.mu[0], None)], "effect string, key string, b double, n long")]
     for j, key in enumerate(chain.keys):
-        t = chain.tables[j].df
+        t = chain.tables[j].df.where(F.col(f"_g{j}") == 0)
         parts.append(
             t.select(
                 F.lit(key).alias("effect"),
                 as_key_text(F.col(f"_k{j}"), t.schema[f"_k{j}"].dataType).alias("key"),
-                chain.effect(j, 0, v).alias("b"),
-                F.col(f"n{j}_0").cast("long").alias("n"),
+                chain.effect(j, v).alias("b"),
+                F.col(f"n{j}").cast("long").alias("n"),
             )
         )
     out = parts[0]
