@@ -15,6 +15,7 @@ from halfstar.operators import effects, explore
 from halfstar.plans.explore import FEATURED_CTE
 from halfstar.plans.ingest import FEED_CTE
 from halfstar.plans.workspace import Workspace
+from halfstar.session import broadcast_max_rows
 
 # Method names of the models, in the order of the results table, with their
 # effect keys and one shrinkage value per key.
@@ -341,21 +342,26 @@ def hist_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_model(model: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows with ``prediction`` and ``missing`` from a saved (effect, key, b, n) model table.
 
-    Each effect is looked up by the text form of the row's key; the per-effect
-    tables are small and broadcast, the mu row is a one-row broadcast.
+    Each effect is looked up by the text form of the row's key. The size of
+    every effect's table is counted first (one small aggregate over the model
+    table); tables under the broadcast limit are broadcast, larger ones (the
+    user effects of a very large population) are shuffle-joined.
     """
-    out = rows
+    limit = broadcast_max_rows(rows.sparkSession)
+    sizes = {r["effect"]: r["rows"] for r in model.groupBy("effect").agg(F.count(F.lit(1)).alias("rows")).collect()}
     mu = model.where(F.col("effect") == "mu").select(F.col("b").alias("_mu"))
-    out = out.crossJoin(F.broadcast(mu))
+    out = rows.crossJoin(F.broadcast(mu))
     total = F.col("_mu")
     missing = F.lit(False)
     for j, key in enumerate(effects.SIX_KEYS):
         part = model.where(F.col("effect") == key).select(
             F.col("key").alias(f"_key{j}"), F.col("b").alias(f"_b{j}")
         )
+        if sizes.get(key, 0) <= limit:
+            part = F.broadcast(part)
         dtype = rows.schema[key].dataType
         text = effects.as_key_text(F.col(key), dtype)
-        out = out.join(F.broadcast(part), text.eqNullSafe(F.col(f"_key{j}")), "left")
+        out = out.join(part, text.eqNullSafe(F.col(f"_key{j}")), "left")
         total = total + F.coalesce(F.col(f"_b{j}"), F.lit(0.0))
         missing = missing | F.col(f"_b{j}").isNull()
     return out.select(*rows.columns, total.alias("prediction"), missing.alias("missing"))

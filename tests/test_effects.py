@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.operators import effects
 
@@ -103,3 +104,31 @@ def test_shrinkage_zero_is_the_plain_mean_and_shrinks_towards_zero(spark):
     b = {r["key"]: r["b"] for r in shrunk.collect() if r["effect"] == "movieId"}
     for k in a:
         assert abs(b[k]) <= abs(a[k]) and (a[k] == 0 or (a[k] > 0) == (b[k] > 0))
+
+
+def test_results_do_not_depend_on_the_broadcast_limit(spark):
+    from halfstar.plans import models
+
+    train = spark.createDataFrame(TRAIN, SCHEMA)
+    test = spark.createDataFrame(TEST, SCHEMA)
+    keys, lams = ["movieId", "userId", "hour"], [1.0, 2.0, 3.0]
+
+    def run():
+        chain = effects.fit_chain(train, keys, [tuple(lams)])
+        scored = sorted(tuple(r) for r in effects.score_chain(test, chain).collect())
+        return scored, chain
+
+    default, _ = run()
+    spark.conf.set("spark.halfstar.broadcastMaxRows", "1")
+    try:
+        shuffled, chain = run()
+        model = effects.effect_rows(chain)
+        rows = test.withColumn("genres", F.lit(None).cast("string")).withColumn(
+            "movie_age", F.lit(None).cast("double")
+        ).withColumn("weekday", F.lit(None).cast("string")).withColumn("event_id", F.col("userId"))
+        saved = {r["event_id"]: r["prediction"] for r in models.score_with_model(model, rows).collect()}
+    finally:
+        spark.conf.unset("spark.halfstar.broadcastMaxRows")
+    assert default == shuffled
+    by_user = {r[0]: r[4] for r in default}
+    assert all(abs(saved[u] - by_user[u]) < 1e-12 for u in by_user)
