@@ -15,10 +15,12 @@ One operator serves a single fit and a whole cross-validation grid:
   its own effects; tables are in long form, one row per (key, group).
 * **variants** are lambda vectors (one lambda per stage). The sums of stage k
   depend only on the lambdas of stages before k, so the stage aggregate has one
-  sum column per distinct lambda prefix. The effect ``s / (n + lambda)`` for
-  every distinct prefix including stage k is computed inside the small effect
-  table, so the per-row work of later stages and of scoring is a few
-  subtractions, never a division.
+  sum column per distinct lambda prefix. When stage k's own lambda does not
+  branch the grid (one lambda per prefix, as in every one-lambda grid), the
+  effect ``s / (n + lambda)`` is computed inside the small effect table, so
+  the per-row work of later stages is a subtraction. When it branches (81
+  lambda pairs over 9 movie lambdas), the table keeps the sums, and the effect
+  is divided per row, so the table does not grow with the grid.
 
 Rows stay narrow (a row copy carries only its own group's effect columns),
 which keeps every join and aggregate inside whole-stage code generation with
@@ -55,6 +57,7 @@ class EffectChain:
     mu: list[float]
     tables: list[Sized] = field(default_factory=list)
     effect_index: list[dict[tuple, int]] = field(default_factory=list)
+    sum_index: list[dict[tuple, int] | None] = field(default_factory=list)
 
     @property
     def groups(self) -> int:
@@ -68,6 +71,10 @@ class EffectChain:
 
     def effect(self, j: int, lams: tuple[float, ...]) -> Column:
         """Effect column of stage j for lambdas ``lams`` (length >= j + 1), once stage j is joined."""
+        sums = self.sum_index[j]
+        if sums is not None:
+            s = F.col(f"s{j}_{sums[tuple(lams[:j])]}")
+            return F.try_divide(s, F.col(f"n{j}") + F.lit(float(lams[j])))
         return F.col(f"b{j}_{self.effect_index[j][tuple(lams[:j + 1])]}")
 
     def residual(self, k: int, group: Column, prefix: tuple[float, ...]) -> Column:
@@ -140,15 +147,22 @@ def fit_chain(
         for p, i in prefixes.items():
             aggs.append(F.sum(chain.residual(k, group, p)).alias(f"_s{i}"))
         sums = rows.groupBy(F.col(key).alias(f"_k{k}"), group.alias(f"_g{k}")).agg(*aggs)
-        table = sums.select(
-            f"_k{k}",
-            f"_g{k}",
-            f"n{k}",
-            *[
-                F.try_divide(F.col(f"_s{prefixes[p[:k]]}"), F.col(f"n{k}") + F.lit(p[k])).alias(f"b{k}_{i}")
-                for p, i in effects_k.items()
-            ],
-        )
+        if len(effects_k) > len(prefixes):
+            table = sums.select(
+                f"_k{k}", f"_g{k}", f"n{k}", *[F.col(f"_s{i}").alias(f"s{k}_{i}") for i in prefixes.values()]
+            )
+            chain.sum_index.append(prefixes)
+        else:
+            table = sums.select(
+                f"_k{k}",
+                f"_g{k}",
+                f"n{k}",
+                *[
+                    F.try_divide(F.col(f"_s{prefixes[p[:k]]}"), F.col(f"n{k}") + F.lit(p[k])).alias(f"b{k}_{i}")
+                    for p, i in effects_k.items()
+                ],
+            )
+            chain.sum_index.append(None)
         chain.effect_index.append(effects_k)
         chain.tables.append(sized(table))
     return chain

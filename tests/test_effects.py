@@ -87,7 +87,8 @@ def test_null_keys_form_a_group_and_match_null(spark):
 def test_variants_of_one_fit_equal_separate_fits(spark):
     train = spark.createDataFrame(TRAIN, SCHEMA)
     test = spark.createDataFrame(TEST, SCHEMA)
-    variants = [(0.0, 0.0), (1.0, 3.0), (4.25, 5.0)]
+    # (1, 3) and (1, 5) share the movie lambda: the user stage branches.
+    variants = [(0.0, 0.0), (1.0, 3.0), (1.0, 5.0), (4.25, 5.0)]
     together = effects.score_chain(test, effects.fit_chain(train, ["movieId", "userId"], variants))
     rows = {(r["userId"], r["movieId"]): r for r in together.collect()}
     for i, v in enumerate(variants):
