@@ -5,14 +5,16 @@ before the end of d, one latest row per (user, movie). Instead of rebuilding
 that table per day, the job works with differences:
 
 * base sums per movie and overall come from one aggregate over the clean rows;
-* only (user, movie) pairs touched by the feed can change. For each such pair
-  and each feed day from its first event on, the winner as of that day is
-  compared with the pair's clean row (found by one join of the feed pairs
-  with the clean rows), giving the change of the sums;
+* only (user, movie) pairs touched by the feed can change, and a pair's
+  winner only changes on the days it has events. On each such day the change
+  of the sums is the new winner (running best feed row against the pair's
+  clean row, found by one join of the feed pairs with the clean rows) minus
+  the winner before that day;
 * mu_d and b_i(d) = (R_d(m) - n_d(m) mu_d) / (n_d(m) + lambda) follow from the
-  base sums plus the changes up to day d.
+  base sums plus the changes summed over the days up to d.
 
-The work per day is proportional to the feed, not to the clean table.
+The work is proportional to the feed events, not to the clean table and not
+to pairs times days.
 """
 
 from __future__ import annotations
@@ -54,46 +56,51 @@ def daily_effects(clean: DataFrame, events: DataFrame, lam: float = DAILY_LAMBDA
         epoch_seconds_of_ntz("rated_at").alias("timestamp"),
         F.to_date("rated_at").alias("day"),
     )
-    days = ev.select("day").distinct()
     # Per pair and day: the best feed event of that day (latest timestamp, then highest rating).
     per_day = ev.groupBy("userId", "movieId", "day").agg(F.max(F.struct("timestamp", "rating")).alias("w"))
     pairs = per_day.select("userId", "movieId").distinct()
     base_rows = clean.join(pairs, ["userId", "movieId"], "left_semi").select(
         "userId", "movieId", F.struct("timestamp", "rating").alias("b")
     )
-    # Winner as of each feed day: running max over the pair's days, crossed with all later days.
-    last = ev.agg(F.max("day")).collect()[0][0]
-    first_day = per_day.groupBy("userId", "movieId").agg(F.min("day").alias("first"))
-    grid = first_day.select(
-        "userId", "movieId", F.explode(F.sequence("first", F.lit(last))).alias("day")
-    ).join(F.broadcast(days), "day", "left_semi")
-    w = Window.partitionBy("userId", "movieId").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    running = (
-        grid.join(per_day, ["userId", "movieId", "day"], "left")
-        .withColumn("feed_best", F.max("w").over(w))
+    # The pair's winner only changes on its own event days: the running best
+    # feed row up to that day against the clean row, before and after the day.
+    by_pair = Window.partitionBy("userId", "movieId").orderBy("day")
+    steps = (
+        per_day.withColumn("run", F.max("w").over(by_pair.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("prev", F.lag("run").over(by_pair))
         .join(base_rows, ["userId", "movieId"], "left")
-        .withColumn("win", F.greatest("feed_best", "b"))
     )
-    delta = running.select(
+    now = F.greatest(F.col("run"), F.col("b"))
+    before = F.greatest(F.col("prev"), F.col("b"))
+    delta = steps.select(
         "day", "movieId",
-        (F.col("win.rating") - F.coalesce(F.col("b.rating"), F.lit(0.0))).alias("dr"),
-        F.when(F.col("b").isNull(), 1).otherwise(0).alias("dn"),
+        (now["rating"] - F.coalesce(before["rating"], F.lit(0.0))).alias("dr"),
+        F.when(before.isNull(), 1).otherwise(0).alias("dn"),
+    )
+    # Changes per (day, movie) summed over days so far; a movie's rows are its
+    # event days only, so even the hottest movie is a handful of rows here.
+    per_movie = delta.groupBy("day", "movieId").agg(F.sum("dr").alias("dr"), F.sum("dn").alias("dn"))
+    upto = Window.partitionBy("movieId").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    movie_so_far = per_movie.select(
+        "day", "movieId", F.sum("dr").over(upto).alias("dr"), F.sum("dn").over(upto).alias("dn")
+    )
+    # The same for all movies together: one row per feed day.
+    per_all = delta.groupBy("day").agg(F.sum("dr").alias("dr"), F.sum("dn").alias("dn"))
+    all_upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    all_so_far = per_all.select(
+        "day", F.sum("dr").over(all_upto).alias("dr_all"), F.sum("dn").over(all_upto).alias("dn_all")
     )
-    delta_movie = delta.groupBy("day", "movieId").agg(F.sum("dr").alias("dr"), F.sum("dn").alias("dn"))
-    delta_all = delta.groupBy("day").agg(F.sum("dr").alias("dr_all"), F.sum("dn").alias("dn_all"))
     base = clean.agg(F.sum("rating").alias("r0"), F.count(F.lit(1)).alias("n0"))
     base_movie = clean.groupBy("movieId").agg(F.sum("rating").alias("rm"), F.count(F.lit(1)).alias("nm"))
-    rated_today = ev.select("day", "movieId").distinct()
     out = (
-        rated_today.join(delta_movie, ["day", "movieId"], "left")
-        .join(base_movie, "movieId", "left")
-        .join(F.broadcast(delta_all), "day")
+        movie_so_far.join(base_movie, "movieId", "left")
+        .join(F.broadcast(all_so_far), "day")
         .crossJoin(F.broadcast(base))
         .select(
             "day", "movieId",
             ((F.col("r0") + F.col("dr_all")) / (F.col("n0") + F.col("dn_all"))).alias("mu"),
-            (F.coalesce("rm", F.lit(0.0)) + F.coalesce("dr", F.lit(0.0))).alias("r"),
-            (F.coalesce("nm", F.lit(0)) + F.coalesce("dn", F.lit(0))).cast("long").alias("n_i"),
+            (F.coalesce("rm", F.lit(0.0)) + F.col("dr")).alias("r"),
+            (F.coalesce("nm", F.lit(0)) + F.col("dn")).cast("long").alias("n_i"),
         )
     )
     return out.select(
