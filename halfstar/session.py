@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +67,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def parallel_jobs(spark: SparkSession) -> int:
+    """How many independent jobs a driver may submit at once (``spark.halfstar.parallelJobs``, default 4)."""
+    value = spark.conf.get("spark.halfstar.parallelJobs", None)
+    return max(1, int(value)) if value else 4
+
+
+def run_concurrently(spark: SparkSession, tasks: list[Callable[[], object]]) -> list:
+    """Run independent driver-side tasks (each submitting its own Spark jobs) from a few threads.
+
+    Spark schedules jobs of different threads side by side, so small fits
+    that each leave executors idle between stages share the cluster instead
+    of running one after another. Results come back in the order of ``tasks``.
+    """
+    workers = min(parallel_jobs(spark), len(tasks))
+    if workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
 def broadcast_max_rows(spark: SparkSession) -> int:
     value = spark.conf.get("spark.halfstar.broadcastMaxRows", None)
     return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
