@@ -133,3 +133,19 @@ def test_results_do_not_depend_on_the_broadcast_limit(spark):
     assert default == shuffled
     by_user = {r[0]: r[4] for r in default}
     assert all(abs(saved[u] - by_user[u]) < 1e-12 for u in by_user)
+
+
+def test_model_results_do_not_depend_on_partitioning(spark, data_root):
+    from halfstar.plans import models
+
+    data_dir = f"{data_root}/odd"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = models.model_six_shrunk(spark, data_dir).collect()[0]
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        b = models.model_six_shrunk(spark, data_dir).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a["n"] == b["n"] and a["n_missing"] == b["n_missing"]
+    assert abs(a["rmse"] - b["rmse"]) < 1e-12
