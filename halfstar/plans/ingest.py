@@ -136,12 +136,20 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.store.read_or_build("enriched_ratings", ws.enriched)
 
 
+def _drop_lines(ws: Workspace) -> DataFrame:
+    """All drop lines, typed and tagged; written once as one table in two status folders."""
+    if not ws.store.exists("drop_lines"):
+        ws.store.write(lines.tag_rating_lines(ws.raw("rating_lines")), "drop_lines", partition_by=["status"])
+    return ws.store.read("drop_lines")
+
+
 def _drop_rows(ws: Workspace) -> DataFrame:
-    if not ws.store.exists("drop_ratings"):
-        valid, bad = lines.parse_rating_lines(ws.raw("rating_lines"))
-        ws.store.write(bad, "drop_ratings_quarantine")
-        ws.store.write(valid, "drop_ratings")
-    return ws.store.read("drop_ratings")
+    return lines.valid_rating_rows(_drop_lines(ws))
+
+
+def drop_quarantine(ws: Workspace) -> DataFrame:
+    """Invalid drop lines with their reason (the quarantine folder of the drop table)."""
+    return lines.quarantined_lines(_drop_lines(ws))
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

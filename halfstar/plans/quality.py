@@ -92,16 +92,16 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ws.feed_events()
     ingest.ingest_ratings(spark, data_dir)
     ingest.ingest_movies(spark, data_dir)
-    tables = {
-        "ratings": "ratings_quarantine",
-        "rating_lines": "drop_ratings_quarantine",
-        "movie_lines": "drop_movies_quarantine",
-        "rating_feed": "feed_quarantine",
+    quarantines = {
+        "ratings": ws.quarantine("ratings_quarantine"),
+        "rating_lines": ingest.drop_quarantine(ws),
+        "movie_lines": ws.quarantine("drop_movies_quarantine"),
+        "rating_feed": ws.quarantine("feed_quarantine"),
     }
     reasons = None
     inputs = None
     for source in SOURCES:
-        part = ws.quarantine(tables[source]).select(F.lit(source).alias("source"), "reason")
+        part = quarantines[source].select(F.lit(source).alias("source"), "reason")
         reasons = part if reasons is None else reasons.unionByName(part)
         rows = ws.raw(source).select(F.lit(source).alias("source"))
         inputs = rows if inputs is None else inputs.unionByName(rows)

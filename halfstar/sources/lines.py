@@ -26,11 +26,13 @@ def strip_space(text) -> F.Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, quarantine) of ``userId::movieId::rating::timestamp`` lines.
+def tag_rating_lines(lines: DataFrame) -> DataFrame:
+    """Every ``userId::movieId::rating::timestamp`` line, typed and tagged with ``status``.
 
-    Valid rows: file, line_no, userId, movieId, rating, timestamp (never null).
-    Quarantine: file, line_no, line, reason.
+    Valid lines: status 'valid', the typed fields, line and reason null.
+    Other lines: status 'quarantine', the line unchanged and the reason. One
+    frame for both, so a single pass over the drops writes both tables (as
+    the two folders of one table partitioned by status).
     """
     body = strip_cr(F.col("line"))
     parts = F.split(body, FIELD_SEPARATOR, -1)
@@ -58,11 +60,37 @@ def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("timestamp").isNull(), F.lit("timestamp is not epoch seconds"))
     )
     tagged = parsed.withColumn("reason", reason)
-    valid = tagged.where(F.col("reason").isNull()).select(
+    ok = F.col("reason").isNull()
+    return tagged.select(
+        "file",
+        "line_no",
+        F.when(~ok, F.col("line")).alias("line"),
+        *[F.when(ok, F.col(c)).alias(c) for c in ("userId", "movieId", "rating", "timestamp")],
+        "reason",
+        F.when(ok, F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
+    )
+
+
+def valid_rating_rows(tagged: DataFrame) -> DataFrame:
+    """file, line_no, userId, movieId, rating, timestamp of the valid lines of :func:`tag_rating_lines`."""
+    return tagged.where(F.col("status") == "valid").select(
         "file", "line_no", "userId", "movieId", "rating", "timestamp"
     )
-    bad = tagged.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
-    return valid, bad
+
+
+def quarantined_lines(tagged: DataFrame) -> DataFrame:
+    """file, line_no, line, reason of the invalid lines of :func:`tag_rating_lines`."""
+    return tagged.where(F.col("status") == "quarantine").select("file", "line_no", "line", "reason")
+
+
+def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, quarantine) of ``userId::movieId::rating::timestamp`` lines.
+
+    Valid rows: file, line_no, userId, movieId, rating, timestamp (never null).
+    Quarantine: file, line_no, line, reason.
+    """
+    tagged = tag_rating_lines(lines)
+    return valid_rating_rows(tagged), quarantined_lines(tagged)
 
 
 def parse_movie_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
