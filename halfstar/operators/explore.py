@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.ranking import exact_quantiles
+from halfstar.session import materialize
 
 # Columns with at most this many distinct values get their exact quartiles
 # from Spark's ``percentile`` (one counter per distinct value); wider columns
@@ -37,14 +38,25 @@ def top_k_with_ties(groups: DataFrame, weight: str, k: int, largest: bool = True
     )
 
 
-def flag_extremes(groups: DataFrame, weight: str, k: int, top: str, bottom: str) -> DataFrame:
-    """Add booleans: among the k largest / k smallest weights, ties kept (null weight: false)."""
-    hi = Window.orderBy(F.col(weight).desc())
-    lo = Window.orderBy(F.col(weight).asc())
-    known = F.col(weight).isNotNull()
-    return groups.withColumn(
-        top, known & (F.rank().over(hi.partitionBy(known)) <= k)
-    ).withColumn(bottom, known & (F.rank().over(lo.partitionBy(known)) <= k))
+def flag_extremes(groups: DataFrame, key: str, weight: str, k: int, top: str, bottom: str) -> DataFrame:
+    """Add booleans: among the k largest / k smallest weights, ties kept (null weight: false).
+
+    The groups are checkpointed once, the two tie-aware top-k lists are taken
+    with a per-task limit before the exchange, and the flags are joined back
+    by ``key`` (null-safe), so no task has to sort all groups.
+    """
+    done = materialize(groups)
+    hi = top_k_with_ties(done, weight, k, largest=True).select(F.col(key).alias("_hi"), F.lit(True).alias(top))
+    lo = top_k_with_ties(done, weight, k, largest=False).select(F.col(key).alias("_lo"), F.lit(True).alias(bottom))
+    return (
+        done.join(hi, F.col(key).eqNullSafe(F.col("_hi")), "left")
+        .join(lo, F.col(key).eqNullSafe(F.col("_lo")), "left")
+        .select(
+            *groups.columns,
+            F.coalesce(F.col(top), F.lit(False)).alias(top),
+            F.coalesce(F.col(bottom), F.lit(False)).alias(bottom),
+        )
+    )
 
 
 def equal_width_histogram(values: DataFrame, col: str, bins: int, count_name: str) -> DataFrame:

@@ -310,7 +310,7 @@ def worst_overpredicted(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean error and count per title for the six-effect model, with top-5 / bottom-5 flags."""
     per_title = _errors_by_title(spark, data_dir, effects.SIX_KEYS)
-    return explore.flag_extremes(per_title, "error", 5, "top5", "bottom5")
+    return explore.flag_extremes(per_title, "title", "error", 5, "top5", "bottom5")
 
 
 def movie_sums(spark: SparkSession, data_dir: str) -> DataFrame:
