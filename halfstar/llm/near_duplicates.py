@@ -12,8 +12,9 @@ defaults, 40 bands of 6, a pair of similarity 0.8 escapes all bands with probabi
 rarely. Every link is confirmed on the full shingle sets.
 
 Large groups never become all their pairs. Equal sets count once. In each bucket the
-members are first compared with its smallest one; then only members still in
-different components are compared with each other.
+members are first compared with its smallest one. Members that this leaves outside their bucket's
+largest component are then held against the others in blocks of bounded size, each of which returns
+no more links than it takes to join its components.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from halfstar.session import materialize
 DOMAIN_BITS = 20
 MULTIPLIER, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 KNOWN_WORDS = 1_000_000
+# How many members of a bucket, and how many to hold against them, come together in one task.
+BLOCK = 1000
 
 
 class WordHashes(dict):
@@ -123,15 +126,59 @@ def _sets(words: int):
     return run
 
 
+def sets_of(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """(id, shingles) for the rows of ``docs`` whose id is in ``ids``."""
+    return saved(docs.join(ids, "id", "left_semi").mapInArrow(_sets(words), "id long, shingles array<long>"), "shingles")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are at least ``percent`` % similar."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = saved(docs.join(ids, "id", "left_semi").mapInArrow(_sets(words), "id long, shingles array<long>"), "shingles")
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), docs, words)
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.join(side("b"), "b").join(side("a"), "a").where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b").distinct()
 
 
+def in_blocks(placed: DataFrame) -> DataFrame:
+    """Deal the rows (bucket, id, component) of buckets with several components to blocks (bucket, part, block).
+
+    Each member outside its bucket's largest component, marked ``asks``, meets every member in some block.
+    """
+    each = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    buckets = each.groupBy("bucket").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("main")).where("most < n")
+    buckets = buckets.select("bucket", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"), F.ceil((F.col("n") - F.col("most")) / BLOCK).cast("int").alias("blocks"))
+    rows = materialize(placed.join(buckets, "bucket"))
+    dealt = lambda into: F.pmod(F.xxhash64("id"), F.col(into)).cast("int")
+    every = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+    members = rows.select("bucket", dealt("parts").alias("part"), every("blocks").alias("block"), F.lit(False).alias("asks"), "id", "component")
+    asking = rows.where("component <> main").select("bucket", every("parts").alias("part"), dealt("blocks").alias("block"), F.lit(True).alias("asks"), "id", "component")
+    return members.union(asking)
+
+
+def _links_in_block(percent: int):
+    def run(block: pa.Table) -> pa.Table:
+        asks, ids, component = (block[c].to_numpy() for c in ("asks", "id", "component"))
+        component = component.copy()
+        sets = block["shingles"].combine_chunks()
+        sizes = np.diff(sets.offsets.to_numpy())
+        _, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+        wanted, links = np.zeros(codes.max() + 1, dtype=np.int64), []
+        for q in np.flatnonzero(asks):
+            own = codes[starts[q] : starts[q] + sizes[q]]
+            wanted[own] = 1
+            both = np.add.reduceat(wanted[codes], starts)
+            wanted[own] = 0
+            near = 100 * both >= percent * (sizes + sizes[q] - both)
+            for other in np.unique(component[near & (component != component[q])]):
+                links.append((ids[q], ids[np.argmax(near & (component == other))]))
+                component[component == other] = component[q]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80, bands: int = 40, rows: int = 6) -> DataFrame:
     """Per row of ``docs``: its id, n_shingles, component_id (the smallest id linked to it, directly or not) and kept.
 
@@ -144,18 +191,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = saved(docs.mapInArrow(_signatures(words, bands, rows), "id long, size long, set_key binary, buckets array<long>"), "signatures")
     distinct = signed.where("id is not null and size > 0").groupBy("set_key").agg(F.min(F.struct("id", "buckets")).alias("first"))
     entries = distinct.select("first.id", F.explode("first.buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last")
-    members = materialize(entries.join(shared.select("bucket", "pivot"), "bucket"))
+    shared = entries.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    members = materialize(entries.join(shared, "bucket"))
 
-    stars = materialize(members.where("id > pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
-    links = materialize(confirmed(stars, docs, words, percent))
+    links = materialize(confirmed(members.where("id > pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), docs, words, percent))
     found = connected_components(links)
-    placed = members.select("id", "bucket").join(found, "id", "left").select("id", "bucket", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    placed = materialize(placed.join(mixed, "bucket", "left_semi"))
-    other = placed.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
-    apart = placed.withColumnRenamed("id", "a").join(other, "bucket").where("a > b and component <> other").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
-    more = materialize(confirmed(materialize(apart), docs, words, percent))
+    placed = members.where("n > 2").join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    blocks = materialize(in_blocks(materialize(placed)))
+    blocks = blocks.join(sets_of(blocks.select("id").distinct(), docs, words), "id")
+    more = materialize(blocks.groupBy("bucket", "part", "block").applyInArrow(_links_in_block(percent), "a long, b long").distinct())
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
