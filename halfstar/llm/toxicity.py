@@ -84,10 +84,10 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(worst + self.bias)))
 
 
-def fit(texts: list[str], toxic: np.ndarray, steps: int = 100, rate: float = 1.0, least: int = 30, decay: float = 0.01, seed: int = 10) -> ToxicityModel:
+def fit(texts: list[str], toxic: np.ndarray, steps: int = 100, rate: float = 1.0, decay: float = 0.01, seed: int = 10) -> ToxicityModel:
     """Train vectors and softmax together by gradient descent over all texts. Whole texts are averaged at first, then only worst passages.
 
-    Grams of words in fewer than ``least`` texts keep a zero vector, and all vectors
+    Grams of words in fewer than a hundredth of the texts (5 at least, 30 at most) keep a zero vector, and all vectors
     shrink a little at each step, which keeps single mislabelled texts from being learned by heart.
     """
     found = [WORDS.findall(t.lower()) for t in texts]
@@ -98,17 +98,22 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 100, rate: float = 1.0
     ids: dict[str, int] = {}
     tokens = np.concatenate([[ids.setdefault(w, len(ids)) for w in words] for words in found])
     lengths = np.array([len(w) for w in found])
-    owner, bucket = word_grams(list(ids))
-    sizes = np.bincount(owner)
+    parts = [list(ids)[i : i + 20_000] for i in range(0, len(ids), 20_000)]
+    in_texts = np.bincount(np.unique(np.repeat(np.arange(len(found)), lengths) * len(ids) + tokens) % len(ids))
+    sizes, uses = [], np.zeros(1 << BUCKET_BITS)
+    for i, words in enumerate(parts):
+        owner, bucket = word_grams(words)
+        sizes.append(np.bincount(owner))
+        uses += np.bincount(bucket, weights=in_texts[owner + 20_000 * i], minlength=len(uses))
+    sizes, known = np.concatenate(sizes), uses >= min(30, max(5, len(found) // 100))
+    names, kept = np.cumsum(known) - 1, []
+    for i, words in enumerate(parts):
+        owner, bucket = word_grams(words)
+        kept.append(np.stack([owner + 20_000 * i, names[bucket]])[:, known[bucket]])
+    owner, bucket = np.concatenate(kept, axis=1)
     starts, first = passages(lengths)
     text_starts = np.cumsum(lengths) - lengths
     by_passage, by_text = (np.add.reduceat(sizes[tokens], s) for s in (starts, text_starts))
-    in_texts = np.bincount(np.unique(np.repeat(np.arange(len(found)), lengths) * len(ids) + tokens) % len(ids))
-    known = np.bincount(bucket, weights=in_texts[owner], minlength=1 << BUCKET_BITS) >= least
-    owner, bucket = owner[known[bucket]], bucket[known[bucket]]
-    names = np.cumsum(known) - 1
-    bucket = names[bucket]
-
     rng = np.random.default_rng(seed)
     params = [rng.normal(0, 0.1, (known.sum(), WIDTH)), rng.normal(0, 0.3, (WIDTH, 2)), np.zeros(2)]
     moving = [np.zeros_like(p) for p in params]
