@@ -92,10 +92,3 @@ def dedupe_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     redelivery carries a valid one.
     """
     return split_valid_events(first_arrivals(feed))
-
-
-def feed_as_ratings(events: DataFrame) -> DataFrame:
-    """Feed events as rating rows: timestamp = whole epoch seconds of rated_at (UTC)."""
-    return events.select(
-        "userId", "movieId", "rating", epoch_seconds_of_ntz("rated_at").alias("timestamp")
-    )

@@ -233,7 +233,8 @@ def effect_rows(chain: EffectChain, variant: int = 0) -> DataFrame:
     """The fitted model of group 0 as (effect, key, b, n) rows, mu first."""
     spark = chain.tables[0].df.sparkSession
     v = chain.variants[variant]
-    parts = [spark.createDataFrame([("mu", None, chain.mu[0], None)], "effect string, key string, b double, n long")]
+    trained = chain.tables[0].df.where("_g0 = 0").agg(F.sum("n0").cast("long")).first()[0]
+    parts = [spark.createDataFrame([("mu", None, chain.mu[0], trained)], "effect string, key string, b double, n long")]
     for j, key in enumerate(chain.keys):
         t = chain.tables[j].df.where(F.col(f"_g{j}") == 0)
         parts.append(

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from halfstar.operators.ranking import exact_quantiles
 from halfstar.session import materialize
 
-# Columns with at most this many distinct values get their exact quartiles
-# from Spark's ``percentile`` (one counter per distinct value); wider columns
-# use the distributed range method of ``exact_quantiles``.
-PERCENTILE_MAP_LIMIT = 1_000_000
+# Columns with few distinct values by nature get their exact quartiles from
+# Spark's ``percentile`` (one counter per distinct value); all others use the
+# distributed range method of ``exact_quantiles``.
+NARROW = {"rating", "rating_year", "hour", "movie_year", "movie_age"}
 
 QUARTILE_PROBS = [0.25, 0.5, 0.75]
 
@@ -102,7 +102,6 @@ def _basic_stats(df: DataFrame, cols: list[str]) -> dict:
             F.max(x).alias(f"max_{c}"),
             F.avg(x).alias(f"mean_{c}"),
             F.count_if(F.col(c).isNull()).alias(f"null_{c}"),
-            F.approx_count_distinct(x, 0.05).alias(f"nd_{c}"),
         ]
     return df.agg(*aggs).collect()[0].asDict()
 
@@ -119,7 +118,7 @@ def column_summary(df: DataFrame, cols: list[str], exact: bool = True) -> DataFr
     stats = _basic_stats(df, cols)
     quart: dict[str, list] = {}
     if exact:
-        narrow = [c for c in cols if stats[f"nd_{c}"] <= PERCENTILE_MAP_LIMIT]
+        narrow = [c for c in cols if c in NARROW]
         if narrow:
             row = df.agg(
                 *[F.percentile(F.col(c).cast("double"), QUARTILE_PROBS).alias(c) for c in narrow]

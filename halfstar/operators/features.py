@@ -1,7 +1,7 @@
 """Enrichment and derived columns of rating rows.
 
 * ``enrich``: left join of rating rows to the movie catalogue. The catalogue is
-  broadcast only when its counted size is under the broadcast limit; above it
+  broadcast only when its measured size is under the broadcast limit; above it
   the join is a shuffle join that adaptive execution splits when one movie is
   hot.
 * ``with_features``: calendar fields of the timestamp (UTC), release year from
@@ -22,23 +22,22 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.calendar import add_time_features
 from halfstar.functions.values import movie_year
-from halfstar.session import broadcast_max_rows
+from halfstar.session import broadcast_max_bytes, size_in_bytes
 
 # The separator of labels inside the genres text, as a regular expression.
 GENRE_SEPARATOR = r"\|"
 
 
-def catalogue_for_join(movies: DataFrame, rows: int | None = None) -> DataFrame:
-    """The catalogue side of a join: broadcast if its (given or counted) size allows."""
-    n = movies.count() if rows is None else rows
-    if n <= broadcast_max_rows(movies.sparkSession):
+def catalogue_for_join(movies: DataFrame, size: int | None = None) -> DataFrame:
+    """The catalogue side of a join: broadcast if its bytes, given or measured, allow."""
+    if (size_in_bytes(movies) if size is None else size) <= broadcast_max_bytes(movies.sparkSession):
         return F.broadcast(movies)
     return movies
 
 
-def enrich(ratings: DataFrame, movies: DataFrame, movie_rows: int | None = None) -> DataFrame:
+def enrich(ratings: DataFrame, movies: DataFrame, movie_bytes: int | None = None) -> DataFrame:
     """Rating rows left-joined to title and genres; unknown movies get nulls."""
-    side = catalogue_for_join(movies.select("movieId", "title", "genres"), movie_rows)
+    side = catalogue_for_join(movies.select("movieId", "title", "genres"), movie_bytes)
     return ratings.join(side, "movieId", "left").select(
         *[c for c in ratings.columns], "title", "genres"
     )
@@ -70,12 +69,20 @@ def genres_long(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return df.select(*keep, F.explode_outer(split_genres()).alias("genre"))
 
 
-def label_column_name(label: str) -> str:
-    """A stable column name for a label; labels that are not plain names are escaped."""
-    if re.fullmatch(r"[A-Za-z][A-Za-z0-9_-]*", label):
-        return label
-    escaped = "".join(ch if ch.isalnum() else f"_{ord(ch):x}_" for ch in label)
-    return "genre_" + escaped
+def label_columns(labels: list[str], taken: list[str]) -> dict[str, str]:
+    """A column name for each label; no two names, nor one and a name in ``taken``, differ in case alone.
+
+    A label keeps its own text where that is a plain name and free. Of labels that differ
+    in case alone, the first by code point keeps it. Any other is spelled out in lower case.
+    """
+    used, names = {t.lower() for t in taken}, {}
+    for label in sorted(labels):
+        if re.fullmatch(r"[A-Za-z][A-Za-z0-9-]*", label) and label.lower() not in used:
+            names[label] = label
+        else:
+            names[label] = "genre_" + "".join(c if re.fullmatch("[a-z0-9]", c) else f"_{ord(c):x}_" for c in label)
+        used.add(names[label].lower())
+    return names
 
 
 def distinct_labels(df: DataFrame) -> list[str]:
@@ -99,10 +106,10 @@ def genre_indicators(df: DataFrame, labels: list[str], keep: list[str]) -> DataF
     One narrow projection per row (no pivot, no shuffle): each indicator is an
     ``array_contains`` over the split genres; null genres give 0 everywhere.
     """
-    parts = split_genres()
+    parts, names = split_genres(), label_columns(labels, keep)
     cols = [
         F.coalesce(F.array_contains(parts, F.lit(lab)), F.lit(False)).cast("int").alias(
-            label_column_name(lab)
+            names[lab]
         )
         for lab in labels
     ]

@@ -67,9 +67,10 @@ def rank_in_groups(
     )
 
 
-def _range_pieces(df: DataFrame, value: str, weight: str, pieces: int) -> tuple[DataFrame, list]:
+def _range_pieces(df: DataFrame, value: str, weight: str, pieces: int | None) -> tuple[DataFrame, list]:
     """Range-partition (value, weight) rows and return them with piece ids and piece totals."""
-    ranged = df.repartitionByRange(pieces, value).withColumn(
+    # Without a number of its own, the order is cut as finely as the session's shuffles.
+    ranged = df.repartitionByRange(*([pieces] if pieces else []), value).withColumn(
         "_piece", F.spark_partition_id()
     )
     ranged = materialize(ranged)
@@ -82,7 +83,7 @@ def _range_pieces(df: DataFrame, value: str, weight: str, pieces: int) -> tuple[
     return ranged, [(r["_piece"], int(r["_w"]), int(r["_n"])) for r in totals]
 
 
-def dense_index(ids: DataFrame, col: str, out: str, pieces: int = 64) -> DataFrame:
+def dense_index(ids: DataFrame, col: str, out: str, pieces: int | None = None) -> DataFrame:
     """(col, out): the 0-based position of each distinct value of ``col`` in ascending order."""
     distinct = ids.select(col).where(F.col(col).isNotNull()).distinct().withColumn("_one", F.lit(1))
     ranged, totals = _range_pieces(distinct, col, "_one", pieces)
@@ -99,7 +100,7 @@ def dense_index(ids: DataFrame, col: str, out: str, pieces: int = 64) -> DataFra
     )
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float], pieces: int = 64) -> tuple[list, int]:
+def exact_quantiles(df: DataFrame, col: str, probs: list[float], pieces: int | None = None) -> tuple[list, int]:
     """Linear-interpolation quantiles of the non-null values of ``col``, and their count.
 
     The p quantile is the value at 1-based position 1 + p (n - 1) of the sorted

@@ -138,9 +138,10 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _drop_lines(ws: Workspace) -> DataFrame:
     """All drop lines, typed and tagged; written once as one table in two status folders."""
+    tagged = lines.tag_rating_lines(ws.raw("rating_lines"))
     if not ws.store.exists("drop_lines"):
-        ws.store.write(lines.tag_rating_lines(ws.raw("rating_lines")), "drop_lines", partition_by=["status"])
-    return ws.store.read("drop_lines")
+        ws.store.write(tagged, "drop_lines", partition_by=["status"])
+    return ws.store.read("drop_lines", tagged.schema)
 
 
 def _drop_rows(ws: Workspace) -> DataFrame:

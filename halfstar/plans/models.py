@@ -15,7 +15,7 @@ from halfstar.operators import effects, explore
 from halfstar.plans.explore import FEATURED_CTE
 from halfstar.plans.ingest import FEED_CTE
 from halfstar.plans.workspace import Workspace
-from halfstar.session import broadcast_max_rows
+from halfstar.session import broadcast_max_bytes
 
 # Method names of the models, in the order of the results table, with their
 # effect keys and one shrinkage value per key.
@@ -347,8 +347,8 @@ def score_with_model(model: DataFrame, rows: DataFrame) -> DataFrame:
     table); tables under the broadcast limit are broadcast, larger ones (the
     user effects of a very large population) are shuffle-joined.
     """
-    limit = broadcast_max_rows(rows.sparkSession)
-    sizes = {r["effect"]: r["rows"] for r in model.groupBy("effect").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    limit = broadcast_max_bytes(rows.sparkSession)
+    sizes = {r["effect"]: r["bytes"] for r in model.groupBy("effect").agg(F.sum(F.coalesce(F.octet_length("key"), F.lit(0)) + 32).alias("bytes")).collect()}
     mu = model.where(F.col("effect") == "mu").select(F.col("b").alias("_mu"))
     out = rows.crossJoin(F.broadcast(mu))
     total = F.col("_mu")
@@ -373,7 +373,7 @@ def score_events(ws: Workspace, events: DataFrame, model: DataFrame) -> DataFram
     from halfstar.operators.features import enrich, with_features
 
     rows = with_features(
-        enrich(events.withColumn("timestamp", epoch_seconds_of_ntz("rated_at")), ws.movies(), ws.movie_rows)
+        enrich(events.withColumn("timestamp", epoch_seconds_of_ntz("rated_at")), ws.movies(), ws.movie_bytes)
     ).select("event_id", "userId", "movieId", "rating", *[k for k in effects.SIX_KEYS if k not in ("userId", "movieId")])
     scored = score_with_model(model, rows)
     return scored.select("event_id", "userId", "movieId", "rating", "prediction", "missing")
@@ -384,13 +384,3 @@ def score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     model = six_effect_model(spark, data_dir)
     return ws.store.read_or_build("feed_predictions", lambda: score_events(ws, ws.feed_events(), model))
-
-
-MODEL_ROW_SCHEMA = T.StructType(
-    [
-        T.StructField("method", T.StringType()),
-        T.StructField("rmse", T.DoubleType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("n_missing", T.LongType()),
-    ]
-)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.functions.calendar import epoch_seconds_of_ntz
 from halfstar.operators import cleaning
 from halfstar.operators.features import enrich, with_features
+from halfstar.session import size_in_bytes
 from halfstar.sources import tables
 from halfstar.sources.store import TableStore
 
@@ -30,8 +31,8 @@ class Workspace:
         return tables.read_table(self.spark, self.data_dir, name)
 
     @cached_property
-    def movie_rows(self) -> int:
-        return self.movies().count()
+    def movie_bytes(self) -> int:
+        return size_in_bytes(self.movies())
 
     def movies(self) -> DataFrame:
         return self.raw("movies")
@@ -56,7 +57,7 @@ class Workspace:
         )
 
     def enriched(self) -> DataFrame:
-        return enrich(self.clean(), self.movies(), self.movie_rows)
+        return enrich(self.clean(), self.movies(), self.movie_bytes)
 
     def featured(self) -> DataFrame:
         """Enriched clean rows with rating_year, hour, weekday, movie_year, movie_age."""
@@ -65,7 +66,7 @@ class Workspace:
     def feed_featured(self) -> DataFrame:
         """Feed events as rating rows (timestamp from rated_at, UTC) with all features."""
         events = self.feed_events().withColumn("timestamp", epoch_seconds_of_ntz("rated_at"))
-        return with_features(enrich(events, self.movies(), self.movie_rows))
+        return with_features(enrich(events, self.movies(), self.movie_bytes))
 
     def quarantine(self, name: str) -> DataFrame:
         return self.store.read(name)

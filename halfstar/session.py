@@ -19,9 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Effect and dimension tables up to this many rows are broadcast; larger ones
+# Effect and dimension tables up to this many bytes are broadcast; larger ones
 # are joined by shuffle and left to adaptive execution (skew splitting).
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+DEFAULT_BROADCAST_MAX_BYTES = 128 << 20
+
+# Raise this when a job's stored tables change their meaning, so that older ones are not read.
+TABLE_VERSION = 2
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -87,29 +90,35 @@ def run_concurrently(spark: SparkSession, tasks: list[Callable[[], object]]) ->
         return list(pool.map(lambda t: t(), tasks))
 
 
-def broadcast_max_rows(spark: SparkSession) -> int:
-    value = spark.conf.get("spark.halfstar.broadcastMaxRows", None)
-    return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
+def broadcast_max_bytes(spark: SparkSession) -> int:
+    value = spark.conf.get("spark.halfstar.broadcastMaxBytes", None)
+    return int(value) if value else DEFAULT_BROADCAST_MAX_BYTES
+
+
+def size_in_bytes(df: DataFrame) -> int:
+    """The bytes that the rows of ``df`` take in memory: its texts, and 16 for every column."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind in ("string", "binary")]
+    return df.agg(F.coalesce(F.sum(sum(texts, F.lit(16 * len(df.columns)))), F.lit(0))).first()[0]
 
 
 @dataclass
 class Sized:
-    """A materialized DataFrame together with its exact row count."""
+    """A materialized DataFrame together with its measured size."""
 
     df: DataFrame
-    rows: int
+    bytes: int
 
     def for_join(self) -> DataFrame:
-        """Broadcast when the counted size allows, else let Spark shuffle."""
-        if self.rows <= broadcast_max_rows(self.df.sparkSession):
+        """Broadcast when the measured size allows, else let Spark shuffle."""
+        if self.bytes <= broadcast_max_bytes(self.df.sparkSession):
             return F.broadcast(self.df)
         return self.df
 
 
 def sized(df: DataFrame) -> Sized:
-    """Materialize ``df`` and count it, so a broadcast decision is checked."""
+    """Materialize ``df`` and measure it, so a broadcast decision is checked."""
     done = materialize(df)
-    return Sized(done, done.count())
+    return Sized(done, size_in_bytes(done))
 
 
 def data_tag(data_dir: str) -> str:
@@ -118,17 +127,3 @@ def data_tag(data_dir: str) -> str:
     base = os.path.basename(norm) or "data"
     safe = "".join(c if c.isalnum() or c in "-_." else "_" for c in base)
     return f"{safe}-{hashlib.sha1(norm.encode()).hexdigest()[:10]}"
-
-
-def code_tag() -> str:
-    """A fingerprint of this package's source, so outputs of older code are not reused."""
-    root = os.path.dirname(os.path.abspath(__file__))
-    digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith((".py", ".sql")):
-                path = os.path.join(folder, name)
-                digest.update(os.path.relpath(path, root).encode())
-                with open(path, "rb") as fh:
-                    digest.update(fh.read())
-    return digest.hexdigest()[:10]

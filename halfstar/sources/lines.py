@@ -18,7 +18,7 @@ FIELD_SEPARATOR = "::"
 
 def strip_cr(line) -> F.Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def strip_space(text) -> F.Column:

@@ -17,10 +17,13 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from halfstar.session import code_tag, data_tag, shared_dir
+from halfstar.session import TABLE_VERSION, data_tag, shared_dir
+from halfstar.sources.tables import table_path
 
 WHOLE = "all"
 
@@ -57,28 +60,30 @@ class TableStore:
     def for_data(cls, spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -> "TableStore":
         """The store for outputs derived from the tables in ``data_dir``.
 
-        The folder name carries the input folder, a fingerprint of its table
-        files (sizes and modification times) and of this package's code, so a
-        changed input or a new code version never reads stale outputs.
+        The folder name carries the input folder, a fingerprint of its tables'
+        state and the version of the stored tables, so a changed input or a new
+        version never reads stale outputs.
         """
         probe = cls(spark, data_dir)
         stats = []
         for name in tables:
-            stats.extend(probe._file_stats(f"{data_dir.rstrip('/')}/{name}.parquet"))
+            stats.extend(probe._state(table_path(data_dir, name)))
         finger = hashlib.sha1(repr(sorted(stats)).encode()).hexdigest()[:10]
-        root = f"{shared_dir(spark)}/halfstar/{data_tag(data_dir)}-{finger}-{code_tag()}"
+        root = f"{shared_dir(spark)}/halfstar/{data_tag(data_dir)}-{finger}-v{TABLE_VERSION}"
         return cls(spark, root)
 
-    def _file_stats(self, path: str) -> list[tuple]:
+    @classmethod
+    def for_streams(cls, spark: SparkSession, data_dir: str) -> "TableStore":
+        """The store for what streams over ``data_dir`` have done so far; it stays the same when inputs grow."""
+        return cls(spark, f"{shared_dir(spark)}/halfstar/streams/{data_tag(data_dir)}")
+
+    def _state(self, path: str) -> list[tuple]:
+        """Name, bytes, number of files and last change of each file or folder that ``path``, a glob, names."""
         fs = self._fs(path)
-        p = self._Path(path)
-        if not fs.exists(p):
-            return []
         out = []
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            out.append((str(st.getPath().getName()), int(st.getLen()), int(st.getModificationTime())))
+        for found in fs.globStatus(self._Path(path)) or []:
+            content = fs.getContentSummary(found.getPath())
+            out.append((found.getPath().getName(), content.getLength(), content.getFileCount(), found.getModificationTime()))
         return out
 
     # -- file system helpers -------------------------------------------------
@@ -113,10 +118,11 @@ class TableStore:
         writer.parquet(target)
         return target
 
-    def latest_paths(self, name: str) -> list[str]:
+    def latest_paths(self, name: str, wanted: Callable[[str], bool] = bool) -> list[str]:
+        """The newest complete snapshot of each part whose folder name is ``wanted``."""
         base = f"{self.root}/{name}"
         paths = []
-        for part in self._list_dirs(base):
+        for part in filter(wanted, self._list_dirs(base)):
             versions = [v for v in self._list_dirs(f"{base}/{part}") if v.startswith("v=")]
             for version in reversed(versions):
                 candidate = f"{base}/{part}/{version}"
@@ -125,17 +131,16 @@ class TableStore:
                     break
         return paths
 
-    def parts(self, name: str) -> list[str]:
-        return [p.split("/")[-2] for p in self.latest_paths(name)]
-
     def exists(self, name: str) -> bool:
         return bool(self.latest_paths(name))
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """The table's rows. A table that can be without rows, and so without files, needs its ``schema``."""
         paths = self.latest_paths(name)
         if not paths:
             raise FileNotFoundError(f"table {name!r} has no complete snapshot in {self.root}")
-        return self.spark.read.parquet(*paths)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
 
     def read_or_build(self, name: str, build) -> DataFrame:
         """Read ``name`` if a snapshot exists, else build it with ``build()``, write, read."""

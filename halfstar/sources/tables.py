@@ -56,7 +56,8 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    """Where a table lies. The feed arrives as one or more files or folders, which batch jobs and streams read alike."""
+    return f"{data_dir.rstrip('/')}/{name}{'*' if name == 'rating_feed' else ''}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,4 +94,4 @@ def rating_feed_stream(spark: SparkSession, data_dir: str, max_files: int | None
     reader = spark.readStream.schema(FEED)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{data_dir.rstrip('/')}/rating_feed*.parquet")
+    return reader.parquet(table_path(data_dir, "rating_feed"))

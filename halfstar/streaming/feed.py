@@ -5,23 +5,21 @@ Both jobs read the feed folder as a file stream and hand each micro-batch to
 
 * inside the micro-batch, every event_id collapses to its first arrival
   (earliest received_at) with one grouped aggregate;
-* across micro-batches, an anti join drops event_ids that an earlier batch
-  already recorded. Each batch records its new events (valid or not) as its
-  own part of an event log, laid out by arrival day, so the anti join reads
-  only the days a redelivery can still come from (``redelivery_days``)
-  instead of the whole history.
+* across micro-batches, the batch's event_ids are looked up in the log of all
+  earlier batches, and those found are dropped. However late a redelivery
+  comes, it is recognized. The log's ids are gathered into one part every
+  ``GATHER_EVERY`` batches, so that a long-running job reads few parts.
 
 Each batch's outputs are written as a snapshot part named by the batch id, so
 a batch replayed after a failure replaces its earlier attempt instead of
 adding rows twice, and it compares itself only with strictly earlier batches.
-Offsets live in a checkpoint folder in the shared store, so a stopped job
-resumes where it left off.
+Offsets, logs and results live in a folder of the shared store that depends on the job
+and the data folder alone, so a stopped job resumes where it left off, also after
+new files have arrived.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +28,11 @@ from halfstar.operators import cleaning
 from halfstar.plans.ingest import CLEAN_CTE, FEED_CTE
 from halfstar.plans.models import SCORE_FEED_SQL, score_events, six_effect_model
 from halfstar.plans.workspace import Workspace
+from halfstar.session import materialize, sized
 from halfstar.sources import tables
-from halfstar.sources.store import part_name
+from halfstar.sources.store import TableStore, part_name
 
-# How long after its first arrival a redelivery of an event is still recognized.
-REDELIVERY_DAYS = 7
+GATHER_EVERY = 50
 
 # SQL restatements of the final tables after the whole stream, for DuckDB
 # over the input tables: streamed scoring ends where batch scoring does, and
@@ -53,83 +51,87 @@ SELECT userId, movieId, rating, "timestamp" FROM (
 PREDICTION_SCHEMA = "event_id long, userId long, movieId long, rating double, prediction double, missing boolean"
 
 
+UPDATE_SCHEMA = "userId long, movieId long, rating double, timestamp long"
+
+
 def _part(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
-def new_events(ws: Workspace, log: str, batch: DataFrame, batch_id: int, redelivery_days: int) -> DataFrame:
-    """First arrivals in ``batch`` not recorded by an earlier batch; recorded in ``log`` and returned.
+def _earlier_ids(store: TableStore, log: str, batch_id: int) -> tuple[list[str], int]:
+    """Where the event ids of all batches before ``batch_id`` lie, and how many of these parts are not gathered yet."""
+    here = part_name(_part(batch_id))
+    gathered = store.latest_paths(f"{log}_gathered", lambda part: part < here)[-1:]
+    since = gathered[0].rstrip("/").split("/")[-2] if gathered else ""
+    single = store.latest_paths(log, lambda part: since < part < here)
+    return gathered + single, len(single)
+
+
+def new_events(store: TableStore, log: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """First arrivals in ``batch`` that no earlier batch recorded; recorded in ``log`` and returned.
 
     The returned frame is read back from the written log part, so the batch's
     source files are scanned once for all outputs of the batch.
     """
-    first = cleaning.first_arrivals(batch).withColumn("day", F.to_date("received_at"))
-    here = part_name(_part(batch_id))
-    earlier = [p for p in ws.store.latest_paths(log) if p.rstrip("/").split("/")[-2] < here]
-    if earlier:
-        start = batch.agg(F.min("received_at")).collect()[0][0]
-        if start is not None:
-            cutoff = start.date() - dt.timedelta(days=redelivery_days)
-            seen = (
-                ws.spark.read.parquet(*earlier)
-                .where(F.col("day") >= F.lit(cutoff))
-                .select("event_id")
-            )
-            first = first.join(seen, "event_id", "left_anti")
-    target = ws.store.write(first, log, _part(batch_id), partition_by=["day"])
-    return ws.spark.read.parquet(target).drop("day")
-
-
-def _run(stream: DataFrame, ws: Workspace, name: str, handle) -> None:
+    first = materialize(cleaning.first_arrivals(batch))
+    paths, single = _earlier_ids(store, log, batch_id)
+    if paths:
+        earlier = store.spark.read.schema("event_id long").parquet(*paths)
+        if single >= GATHER_EVERY:
+            # Named for the last batch it holds, so that a replay of this one finds it as well.
+            store.write(earlier, f"{log}_gathered", _part(batch_id - 1))
+        ids = sized(first.select("event_id")).for_join()
+        first = first.join(earlier.join(ids, "event_id", "left_semi").distinct(), "event_id", "left_anti")
+    target = store.write(first, log, _part(batch_id))
+    return store.spark.read.schema(first.schema).parquet(target)
+
+
+def _run(stream: DataFrame, store: TableStore, name: str, handle) -> None:
     query = (
         stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", ws.store.path(f"_streams/{name}"))
+        .option("checkpointLocation", store.path(f"_streams/{name}"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
-def stream_score_feed(
-    spark: SparkSession, data_dir: str, redelivery_days: int = REDELIVERY_DAYS
-) -> DataFrame:
+def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each feed event once with the saved six-effect model; invalid events quarantined."""
-    ws = Workspace(spark, data_dir)
+    ws, store = Workspace(spark, data_dir), TableStore.for_streams(spark, data_dir)
     model = six_effect_model(spark, data_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        events = new_events(ws, "stream_score_events", batch, batch_id, redelivery_days)
+        events = new_events(store, "score_events", batch, batch_id)
         good, bad = cleaning.split_valid_events(events)
-        ws.store.write(bad, "stream_feed_quarantine", _part(batch_id))
-        ws.store.write(score_events(ws, good, model), "stream_feed_predictions", _part(batch_id))
+        store.write(bad, "feed_quarantine", _part(batch_id))
+        store.write(score_events(ws, good, model), "feed_predictions", _part(batch_id))
 
-    _run(tables.rating_feed_stream(spark, data_dir), ws, "score_feed", handle)
-    if not ws.store.exists("stream_feed_predictions"):
+    _run(tables.rating_feed_stream(spark, data_dir), store, "score_feed", handle)
+    if not store.exists("feed_predictions"):
         return spark.createDataFrame([], PREDICTION_SCHEMA)
-    return ws.store.read("stream_feed_predictions")
+    return store.read("feed_predictions", PREDICTION_SCHEMA)
 
 
-def stream_upsert_ratings(
-    spark: SparkSession, data_dir: str, redelivery_days: int = REDELIVERY_DAYS
-) -> DataFrame:
-    """Clean ratings with the streamed feed events merged in, latest rating per pair winning.
+def stream_upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings with the streamed feed events merged in, latest rating per pair winning; written.
 
-    Each batch writes its events as rating rows (one latest row per pair); the
-    table is the latest-wins aggregate over the clean ratings and all batch
-    parts, which is independent of arrival order and of replays.
+    Each batch writes its events as rating rows (one latest row per pair). When all
+    new events are in, they are merged with the clean ratings into a new
+    snapshot of the merged table, which does not depend on arrival order or replays.
     """
-    ws = Workspace(spark, data_dir)
+    ws, store = Workspace(spark, data_dir), TableStore.for_streams(spark, data_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        events = new_events(ws, "stream_upsert_events", batch, batch_id, redelivery_days)
+        events = new_events(store, "upsert_events", batch, batch_id)
         good, _ = cleaning.split_valid_events(events)
-        rows = good.select(
-            "userId", "movieId", "rating", epoch_seconds_of_ntz("rated_at").alias("timestamp")
-        )
-        ws.store.write(cleaning.latest_per_pair(rows), "stream_rating_updates", _part(batch_id))
+        rows = good.select("userId", "movieId", "rating", epoch_seconds_of_ntz("rated_at").alias("timestamp"))
+        store.write(cleaning.latest_per_pair(rows), "rating_updates", _part(batch_id))
 
-    _run(tables.rating_feed_stream(spark, data_dir), ws, "upsert_ratings", handle)
+    _run(tables.rating_feed_stream(spark, data_dir), store, "upsert_ratings", handle)
     merged = ws.clean()
-    if ws.store.exists("stream_rating_updates"):
-        merged = merged.unionByName(ws.store.read("stream_rating_updates"))
-    return cleaning.latest_per_pair(merged).select("userId", "movieId", "rating", "timestamp")
+    if store.exists("rating_updates"):
+        merged = merged.unionByName(store.read("rating_updates", UPDATE_SCHEMA))
+    merged = cleaning.latest_per_pair(merged).select("userId", "movieId", "rating", "timestamp")
+    store.write(merged, "merged_ratings")
+    return store.read("merged_ratings", UPDATE_SCHEMA)

@@ -120,7 +120,7 @@ def test_results_do_not_depend_on_the_broadcast_limit(spark):
         return scored, chain
 
     default, _ = run()
-    spark.conf.set("spark.halfstar.broadcastMaxRows", "1")
+    spark.conf.set("spark.halfstar.broadcastMaxBytes", "1")
     try:
         shuffled, chain = run()
         model = effects.effect_rows(chain)
@@ -129,7 +129,7 @@ def test_results_do_not_depend_on_the_broadcast_limit(spark):
         ).withColumn("weekday", F.lit(None).cast("string")).withColumn("event_id", F.col("userId"))
         saved = {r["event_id"]: r["prediction"] for r in models.score_with_model(model, rows).collect()}
     finally:
-        spark.conf.unset("spark.halfstar.broadcastMaxRows")
+        spark.conf.unset("spark.halfstar.broadcastMaxBytes")
     assert default == shuffled
     by_user = {r[0]: r[4] for r in default}
     assert all(abs(saved[u] - by_user[u]) < 1e-12 for u in by_user)

@@ -89,14 +89,29 @@ def test_genre_indicators_have_one_column_per_label(spark):
     labels = features.distinct_labels(df)
     assert labels == sorted(["Comedy", "Drama", "", "(no genres listed)", "Drama ", " comedy"])
     wide = features.genre_indicators(df, labels, ["id"])
-    names = [features.label_column_name(x) for x in labels]
+    columns = features.label_columns(labels, ["id"])
+    names = list(columns.values())
     assert len(set(names)) == len(names)
     assert wide.count() == len(GENRES)
     by_id = {r["id"]: r for r in wide.collect()}
     assert by_id[1]["Comedy"] == 1 and by_id[1]["Drama"] == 1
     assert by_id[5]["Drama"] == 1 and by_id[5]["Comedy"] == 0
     assert all(by_id[3][n] == 0 for n in names)
-    assert by_id[2][features.label_column_name("")] == 1
+    assert by_id[2][columns[""]] == 1
+
+
+def test_genre_indicators_can_be_written_when_labels_differ_in_case_alone(spark, folder):
+    rows = [(1, 1, 4.0, 0, "Children"), (1, 2, 4.0, 0, "children|"), (1, 3, 4.0, 0, "genre_"), (1, 4, 4.0, 0, "rating|Timestamp")]
+    df = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long, genres string")
+    keep = ["userId", "movieId", "rating", "timestamp"]
+    labels = features.distinct_labels(df)
+    features.genre_indicators(df, labels, keep).write.parquet(f"{folder}/wide")
+    wide = {r["movieId"]: r.asDict() for r in spark.read.parquet(f"{folder}/wide").collect()}
+    columns = features.label_columns(labels, keep)
+    assert columns["Children"] == "Children"
+    assert len({c.lower() for c in [*columns.values(), *keep]}) == len(labels) + len(keep)
+    held = {m: {label for label, c in columns.items() if row[c]} for m, row in wide.items()}
+    assert held == {1: {"Children"}, 2: {"children", ""}, 3: {"genre_"}, 4: {"rating", "Timestamp"}}
 
 
 def test_enrich_keeps_unknown_movies_with_null_text(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from halfstar.plans import ingest
 from halfstar.sources import lines
 
 # Made-up drop lines for the test, covering the dirty forms the parser must reject.
@@ -73,3 +74,17 @@ def test_movie_lines_keep_extra_separators_in_the_third_field(spark):
         (5, "Trailing", "Comedy"),
     ]
     assert [r["line"] for r in bad.collect()] == ["x::Bad id::Drama"]
+
+
+def test_only_one_trailing_carriage_return_goes(spark):
+    df = spark.createDataFrame([("f", 1, "1::A (2000)::Drama\r\r"), ("f", 2, "2::B (2000)::Drama\r")], "file string, line_no long, line string")
+    rows, _ = lines.parse_movie_lines(df)
+    assert [r["genres"] for r in rows.orderBy("line_no").collect()] == ["Drama\r", "Drama"]
+
+
+def test_an_empty_drop_gives_no_rows(spark, folder):
+    empty = spark.createDataFrame([], "file string, line_no long, line string")
+    for name in ("rating_lines", "movie_lines"):
+        empty.write.parquet(f"{folder}/{name}.parquet")
+    assert ingest.ingest_ratings(spark, folder).count() == 0
+    assert ingest.ingest_movies(spark, folder).count() == 0
