@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.calendar import epoch_seconds_of_ntz
 from halfstar.functions.values import STAR_VALUES, is_star
 
 PAIR = ["userId", "movieId"]
