@@ -36,7 +36,7 @@ def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     start = np.cumsum(sizes) - sizes
     place = np.arange(len(codes)) - start[owner]
     owners, hashes = [np.arange(len(marked))], [np.add.reduceat(codes * POWERS[place % len(POWERS)], start)]
-    for n in GRAMS:
+    for n in (n for n in GRAMS if n <= len(codes)):
         run = codes[: len(codes) - n + 1]
         for i in range(1, n):
             run = run * BASE + codes[i : len(codes) - n + 1 + i]
