@@ -90,27 +90,26 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 100, rate: float = 1.0
     Grams of words in fewer than a hundredth of the texts (5 at least, 30 at most) keep a zero vector, and all vectors
     shrink a little at each step, which keeps single mislabelled texts from being learned by heart.
     """
-    found = [WORDS.findall(t.lower()) for t in texts]
-    toxic = np.array([y for y, w in zip(toxic, found) if w], dtype=float)
-    found = [w for w in found if w]
+    ids: dict[str, int] = {}
+    found = [np.array([ids.setdefault(w, len(ids)) for w in WORDS.findall(t.lower())], dtype=np.int32) for t in texts]
+    toxic = np.array([y for y, f in zip(toxic, found) if len(f)], dtype=float)
+    found = [f for f in found if len(f)]
     if len(set(toxic)) < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS), 10.0 if toxic.sum() else -10.0)
-    ids: dict[str, int] = {}
-    tokens = np.concatenate([[ids.setdefault(w, len(ids)) for w in words] for words in found])
-    lengths = np.array([len(w) for w in found])
-    parts = [list(ids)[i : i + 20_000] for i in range(0, len(ids), 20_000)]
-    in_texts = np.bincount(np.unique(np.repeat(np.arange(len(found)), lengths) * len(ids) + tokens) % len(ids))
-    sizes, uses = [], np.zeros(1 << BUCKET_BITS)
-    for i, words in enumerate(parts):
-        owner, bucket = word_grams(words)
-        sizes.append(np.bincount(owner))
-        uses += np.bincount(bucket, weights=in_texts[owner + 20_000 * i], minlength=len(uses))
-    sizes, known = np.concatenate(sizes), uses >= min(30, max(5, len(found) // 100))
-    names, kept = np.cumsum(known) - 1, []
-    for i, words in enumerate(parts):
-        owner, bucket = word_grams(words)
-        kept.append(np.stack([owner + 20_000 * i, names[bucket]])[:, known[bucket]])
-    owner, bucket = np.concatenate(kept, axis=1)
+    tokens, lengths = np.concatenate(found), np.array([len(f) for f in found])
+    in_texts = np.bincount(np.concatenate([np.unique(f) for f in found]), minlength=len(ids))
+    # N-grams are kept by parts of the vocabulary: all at once they would need many times the texts' memory.
+    parts = [slice(i, i + 20_000) for i in range(0, len(ids), 20_000)]
+    names, sizes, uses = list(ids), np.empty(len(ids)), np.zeros(1 << BUCKET_BITS)
+    for part in parts:
+        owner, bucket = word_grams(names[part])
+        sizes[part] = np.bincount(owner)
+        uses += np.bincount(bucket, weights=in_texts[part][owner], minlength=len(uses))
+    known, kept = uses >= min(30, max(5, len(found) // 100)), []
+    place = (np.cumsum(known) - 1).astype(np.int32)
+    for part in parts:
+        owner, bucket = word_grams(names[part])
+        kept.append((owner[known[bucket]].astype(np.int32), place[bucket[known[bucket]]]))
     starts, first = passages(lengths)
     text_starts = np.cumsum(lengths) - lengths
     by_passage, by_text = (np.add.reduceat(sizes[tokens], s) for s in (starts, text_starts))
@@ -121,7 +120,8 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 100, rate: float = 1.0
     for step in range(1, steps + 1):
         vectors, softmax, bias = params
         side = softmax[:, 1] - softmax[:, 0]
-        words = np.bincount(owner, weights=(vectors @ side)[bucket], minlength=len(ids))
+        gram_odds = vectors @ side
+        words = np.concatenate([np.bincount(owner, weights=gram_odds[bucket], minlength=len(in_texts[part])) for part, (owner, bucket) in zip(parts, kept)])
         if step <= steps // 4:
             at, until, total = text_starts, text_starts + lengths, by_text
             odds = np.add.reduceat(words[tokens], at) / total
@@ -135,7 +135,7 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 100, rate: float = 1.0
         span = until - at
         used = tokens[np.repeat(at - np.cumsum(span) + span, span) + np.arange(span.sum())]
         weight = np.bincount(used, weights=np.repeat(error / total, span), minlength=len(ids))
-        grams = np.bincount(bucket, weights=weight[owner], minlength=len(vectors))
+        grams = sum(np.bincount(bucket, weights=weight[part][owner], minlength=len(vectors)) for part, (owner, bucket) in zip(parts, kept))
         pull = vectors.T @ grams
         slopes = [np.outer(grams, side), np.stack([-pull, pull], axis=1), np.array([-error.sum(), error.sum()])]
         for i, (p, g, m) in enumerate(zip(params, slopes, moving)):
@@ -180,7 +180,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, chars: int) -
     return found["text"].to_pylist(), found["toxic"].to_numpy()
 
 
-def trained_on(docs: DataFrame, labels: DataFrame, rows: int = 6000, chars: int = 50_000) -> ToxicityModel:
+def trained_on(docs: DataFrame, labels: DataFrame, rows: int = 5000, chars: int = 50_000) -> ToxicityModel:
     """A model of the labels, but for those of documents held out for measuring it."""
     return fit(*labelled_sample(docs, labels.where(~in_fold("doc_id", 4, 2)), rows, chars))
 
