@@ -58,7 +58,7 @@ class RowCache:
     ``compute`` takes a list of new keys and returns an array with a row for each.
     """
 
-    def __init__(self, compute: Callable[[list], np.ndarray], width: int, most: int = 400_000):
+    def __init__(self, compute: Callable[[list], np.ndarray], width: int, most: int = 200_000):
         self.compute, self.most = compute, most
         self.index: dict = {}
         self.rows = np.empty((1024, width))

@@ -33,7 +33,7 @@ from halfstar.session import materialize
 
 DOMAIN_BITS = 20
 MULTIPLIER, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 # How many members of a bucket, and how many to hold against them, come together in one task.
 BLOCK = 1000
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.common import read_table, tokenizer_file
 
 SPACE = "▁"
-KNOWN_CHUNKS, KNOWN_PAIRS = 500_000, 2_000_000
+KNOWN_CHUNKS, KNOWN_PAIRS = 250_000, 500_000
 UNIGRAM, BPE = 1, 2
 # How many last characters tell how long a piece can be.
 TAIL = 3
