@@ -31,6 +31,7 @@ WORD_START = "▁"
 UNDETERMINED = "und"
 # Words are learned from in parts of at most this many letters, which keeps their probabilities within a double's range.
 FIT_LETTERS = 24
+WORDS_AT_ONCE = 100_000
 # The share of probability spread evenly over all pieces, so that no piece is impossible.
 SMOOTHING = 0.01
 HASH_BASE, HASH_SPREAD, FILTER_BITS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), 20
@@ -156,6 +157,28 @@ class LanguageModel:
         out[:, -1] = [any(map(str.isalpha, w)) for w in words]
         return out * out[:, -1:]
 
+    def text_scores(self, texts: list[str | None]) -> np.ndarray:
+        """The sums of ``word_scores`` over each text. Many texts' words are looked up at once, a very long text's in parts."""
+        total = np.zeros((len(texts), len(self.languages) + 1))
+        words, owners, starts = [], [], []
+
+        def add_up():
+            if words:
+                np.add.at(total, owners, np.add.reduceat(self.words.look_up(words), starts))
+            for waiting in (words, owners, starts):
+                waiting.clear()
+
+        for i, text in enumerate(texts):
+            found = WORDS.findall(text.lower()) if text else []
+            for at in range(0, len(found), WORDS_AT_ONCE):
+                owners.append(i)
+                starts.append(len(words))
+                words += found[at : at + WORDS_AT_ONCE]
+                if len(words) >= WORDS_AT_ONCE:
+                    add_up()
+        add_up()
+        return total
+
 
 def fit(labelled: DataFrame, pieces: list[str], rounds: int = 2) -> LanguageModel:
     """Learn piece probabilities from ``text`` and ``lang`` of all rows of ``labelled``, which should be a bounded sample."""
@@ -206,14 +229,11 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
 
     def run(batches):
         known = shared.value
-        cache = known.words if known.languages else None
         names = [*known.languages, UNDETERMINED]
         for batch in batches:
             best, score = [], []
-            for text in batch["text"].to_pylist():
-                words = WORDS.findall(text.lower()) if text and cache else []
-                total = sum(cache.look_up(words[i : i + 100_000]).sum(0) for i in range(0, len(words), 100_000))
-                if words and total[-1]:
+            for total in known.text_scores(batch["text"].to_pylist()) if known.languages else np.zeros((len(batch), 1)):
+                if total[-1]:
                     odds = np.exp(total[:-1] - total[:-1].max())
                     best.append(int(odds.argmax()))
                     score.append(float(odds.max() / odds.sum()))
