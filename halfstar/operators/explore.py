@@ -59,11 +59,12 @@ def flag_extremes(groups: DataFrame, key: str, weight: str, k: int, top: str, bo
     )
 
 
-def equal_width_histogram(values: DataFrame, col: str, bins: int, count_name: str) -> DataFrame:
+def equal_width_histogram(values: DataFrame, col: str, bins: int, count_name: str, near: float = 0.0) -> DataFrame:
     """bin (1..bins), lo, hi, count: equal-width bins between min and max of ``col``.
 
     Bins are left-closed; the maximum falls in the last bin; empty bins are
-    kept. If all values are equal, bin 1 holds them all and lo = hi.
+    kept. If all values are equal, bin 1 holds them all and lo = hi. A value
+    less than ``near`` below an edge counts as lying on it.
     """
     spark = values.sparkSession
     v = values.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v"))
@@ -75,9 +76,11 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int, count_name: st
             "bin", F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"),
             F.lit(0).cast("long").alias(count_name),
         )
+    if hi - lo <= near:
+        hi = lo
     width = (hi - lo) / bins
     if width > 0:
-        b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins))
+        b = F.least(F.floor((F.col("v") - F.lit(lo) + F.lit(near)) / F.lit(width)) + 1, F.lit(bins))
     else:
         b = F.lit(1)
     counts = v.select(b.cast("int").alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias(count_name))

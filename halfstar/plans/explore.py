@@ -291,6 +291,12 @@ def top_genres_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.top_k_with_ties(groups, "n", 20).orderBy(F.desc("n"), "genres")
 
 
+def genres_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most rated genres texts, best mean rating first; means within 1e-9 of each other share a place."""
+    place = F.expr("cast(1 + count(*) OVER (ORDER BY -rating RANGE BETWEEN UNBOUNDED PRECEDING AND 1e-9D PRECEDING) AS int)")
+    return top_genres_rating(spark, data_dir).select(place.alias("place"), "genres", "rating", "n").orderBy("place", "genres")
+
+
 def rating_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating and count per movie age at rating time (ages >= 0)."""
     rows = featured(Workspace(spark, data_dir)).where(F.col("rating_year") >= F.col("movie_year"))

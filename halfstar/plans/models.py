@@ -144,7 +144,7 @@ def _six_effect_model_sql() -> str:
     texts = {
         "movie_age": "CASE WHEN k = floor(k) THEN CAST(CAST(k AS BIGINT) AS VARCHAR) ELSE CAST(k AS VARCHAR) END",
     }
-    parts = ["SELECT 'mu' AS effect, CAST(NULL AS VARCHAR) AS key, mu AS b, CAST(NULL AS BIGINT) AS n FROM mu"]
+    parts = ["SELECT 'mu' AS effect, CAST(NULL AS VARCHAR) AS key, mu AS b, (SELECT CAST(sum(n) AS BIGINT) FROM e0) AS n FROM mu"]
     for j, key in enumerate(keys):
         text = texts.get(key, "CAST(k AS VARCHAR)")
         parts.append(f"SELECT '{key}', {text}, b, n FROM e{j}")
@@ -339,6 +339,26 @@ def hist_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.equal_width_histogram(shrinkage_compare(spark, data_dir), "original", 10, "n_movies")
 
 
+def effect_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10-bin histograms of the plain user, hour, age and genres effects and of both chained effects, one row per effect and bin."""
+    ws = Workspace(spark, data_dir)
+    chains = {
+        "userId": ["userId"],
+        "hour": ["hour"],
+        "movie_age": ["movie_age"],
+        "genres": ["genres"],
+        "userId after movieId": ["movieId", "userId"],
+        "movieId after userId": ["userId", "movieId"],
+    }
+    out = None
+    for name, keys in chains.items():
+        chain, last = fit(ws, keys, [0.0] * len(keys)), len(keys) - 1
+        values = chain.tables[last].df.where(F.col(f"_g{last}") == 0).select(chain.effect(last, chain.variants[0]).alias("b"))
+        bins = explore.equal_width_histogram(values, "b", 10, "n_values", near=1e-9).select(F.lit(name).alias("effect"), "bin", "lo", "hi", "n_values")
+        out = bins if out is None else out.unionByName(bins)
+    return out
+
+
 def score_with_model(model: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows with ``prediction`` and ``missing`` from a saved (effect, key, b, n) model table.
 
