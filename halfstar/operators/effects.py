@@ -28,7 +28,10 @@ methods small enough for the JIT; a wide row with every group's columns was
 several times slower.
 
 Each stage is one grouped aggregate keyed by (key, group), with partial
-aggregation before the shuffle, so a hot key costs nothing extra. Effect
+aggregation before the shuffle, so a hot key costs nothing extra. Once all keys
+left are coarse ones, rows are summed to one per combination of them, and the
+last stages read that table instead of the ratings. A fit of all six effects
+so reads the ratings three times; mu comes from the sums of the first stage. Effect
 tables are checkpointed to the shared folder and counted, then broadcast if
 their size allows, else shuffle-joined. Keys are matched null-safely: a null
 key is a group of its own.
@@ -42,11 +45,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.session import Sized, sized
+from halfstar.session import Sized, materialize, sized
 
 # The six effects of the full model, in fitting order.
 SIX_KEYS = ["movieId", "userId", "genres", "movie_age", "hour", "weekday"]
 
+# Keys whose combinations stay few however many ratings there are.
+COARSE_KEYS = {"genres", "movie_age", "hour", "weekday"}
+
 GROUP = "_g"
 
 
@@ -77,13 +83,6 @@ class EffectChain:
             return F.try_divide(s, F.col(f"n{j}") + F.lit(float(lams[j])))
         return F.col(f"b{j}_{self.effect_index[j][tuple(lams[:j + 1])]}")
 
-    def residual(self, k: int, group: Column, prefix: tuple[float, ...]) -> Column:
-        """rating - mu - effects of stages before k, for a lambda prefix."""
-        out = F.col("rating") - self.mu_of(group)
-        for j in range(k):
-            out = out - self.effect(j, prefix)
-        return out
-
 
 def _prefixes(variants, k: int) -> dict[tuple, int]:
     index: dict[tuple, int] = {}
@@ -99,17 +98,33 @@ def _join_stage(rows: DataFrame, key: str, j: int, table: Sized, group: Column |
     return rows.join(table.for_join(), cond, "left").drop(f"_k{j}", f"_g{j}")
 
 
-def with_effects(rows: DataFrame, chain: EffectChain, upto: int | None = None, group: Column | None = None) -> DataFrame:
-    """Rows with n{j} and b{j}_* of stages < ``upto`` attached (left joins on key and group)."""
+def coarse_from(keys: list[str]) -> int:
+    """The first stage from which on several keys are left and all of them coarse; the number of keys if there is none."""
+    return next((k for k in range(len(keys) - 1) if COARSE_KEYS.issuperset(keys[k:])), len(keys))
+
+
+def with_effects(
+    rows: DataFrame, chain: EffectChain, upto: int | None = None, group: Column | None = None, since: int = 0
+) -> DataFrame:
+    """Rows with n{j} and b{j}_* of the stages from ``since`` to before ``upto`` attached (left joins on key and group)."""
     upto = len(chain.tables) if upto is None else upto
     if chain.groups > 1 and group is None:
         raise ValueError("a chain fitted on several groups needs the row's group")
     g = group if chain.groups > 1 else None
-    for j in range(upto):
+    for j in range(since, upto):
         rows = _join_stage(rows, chain.keys[j], j, chain.tables[j], g)
     return rows
 
 
+def _means(sums: DataFrame, groups: int) -> list[float]:
+    """The mean rating of each training group, from partial sums (_g, _n, _r0)."""
+    found = {r[GROUP]: r["mu"] for r in sums.groupBy(GROUP).agg((F.sum("_r0") / F.sum("_n")).alias("mu")).collect()}
+    empty = [g for g in range(groups) if found.get(g) is None]
+    if empty:
+        raise ValueError(f"training groups without rows: {empty}")
+    return [float(found[g]) for g in range(groups)]
+
+
 def fit_chain(
     train: DataFrame,
     keys: list[str],
@@ -118,35 +133,51 @@ def fit_chain(
 ) -> EffectChain:
     """Fit the chained effects of ``keys`` for every variant and training group.
 
-    ``train`` needs ``rating`` and the key columns; ``groups`` are boolean
+    ``train`` needs a ``rating`` that is never null and the key columns; ``groups`` are boolean
     conditions selecting each group's training rows (default: all rows).
     """
     groups = groups if groups is not None else [F.lit(True)]
     variants = [tuple(float(x) for x in v) for v in variants]
     if any(len(v) != len(keys) for v in variants):
         raise ValueError("every variant needs one lambda per key")
-    need = list(dict.fromkeys(["rating", *keys]))
+    # Rows carry how many ratings they stand for, _n, and per lambda prefix the sum of what earlier stages leave of them, _r.
+    need = [*dict.fromkeys(keys), F.lit(1).alias("_n"), F.col("rating").alias("_r0")]
     if len(groups) == 1:
-        base = train.where(groups[0]).select(*need, F.lit(0).alias(GROUP))
+        rows = train.where(groups[0]).select(*need, F.lit(0).alias(GROUP))
     else:
         member = F.filter(
             F.array(*[F.when(c, F.lit(g)) for g, c in enumerate(groups)]), lambda x: x.isNotNull()
         )
-        base = train.select(*need, F.explode(member).alias(GROUP))
-    found = {r[GROUP]: r["mu"] for r in base.groupBy(GROUP).agg(F.avg("rating").alias("mu")).collect()}
-    empty = [g for g in range(len(groups)) if found.get(g) is None]
-    if empty:
-        raise ValueError(f"training groups without rows: {empty}")
-    chain = EffectChain(keys=keys, variants=variants, mu=[float(found[g]) for g in range(len(groups))])
+        rows = train.select(*need, F.explode(member).alias(GROUP))
+    chain = EffectChain(keys=keys, variants=variants, mu=[])
     group = F.col(GROUP)
+    if not keys:
+        chain.mu = _means(rows.select(group, "_n", "_r0"), len(groups))
+    since, summed = 0, {(): 0}
+
+    def left_over(k: int, prefix: tuple[float, ...]) -> Column:
+        out = F.col(f"_r{summed[prefix[:since]]}")
+        for j in range(since, k):
+            out = out - F.col("_n") * chain.effect(j, prefix)
+        return out
+
     for k, key in enumerate(keys):
         prefixes = _prefixes(variants, k)
         effects_k = _prefixes(variants, k + 1)
-        rows = with_effects(base, chain, k, group)
-        aggs = [F.count(F.lit(1)).alias(f"n{k}")]
+        joined = with_effects(rows, chain, k, group, since) if k else rows
+        if k == coarse_from(keys):
+            sums = [F.sum(left_over(k, p)).alias(f"_r{i}") for p, i in prefixes.items()]
+            joined = rows = materialize(joined.groupBy(GROUP, *keys[k:]).agg(F.sum("_n").alias("_n"), *sums))
+            since, summed = k, prefixes
+        aggs = [F.sum("_n").alias(f"n{k}")]
         for p, i in prefixes.items():
-            aggs.append(F.sum(chain.residual(k, group, p)).alias(f"_s{i}"))
-        sums = rows.groupBy(F.col(key).alias(f"_k{k}"), group.alias(f"_g{k}")).agg(*aggs)
+            aggs.append(F.sum(left_over(k, p)).alias(f"_s{i}"))
+        sums = joined.groupBy(F.col(key).alias(f"_k{k}"), group.alias(f"_g{k}")).agg(*aggs)
+        if k == 0:
+            sums = materialize(sums)
+            chain.mu = _means(sums.select(F.col("_g0").alias(GROUP), F.col("n0").alias("_n"), F.col("_s0").alias("_r0")), len(groups))
+            sums = sums.withColumn("_s0", F.col("_s0") - F.col("n0") * chain.mu_of(F.col("_g0")))
+            rows = rows.withColumn("_r0", F.col("_r0") - F.col("_n") * chain.mu_of(group))
         if len(effects_k) > len(prefixes):
             table = sums.select(
                 f"_k{k}", f"_g{k}", f"n{k}", *[F.col(f"_s{i}").alias(f"s{k}_{i}") for i in prefixes.values()]

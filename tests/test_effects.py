@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -18,7 +19,7 @@ TRAIN = [
 ]
 TEST = [(1, 10, 4.5, 5), (2, 12, 2.0, None), (3, 99, 3.0, 8), (7, 11, 4.0, 6)]
 SCHEMA = "userId long, movieId long, rating double, hour int"
-COLS = {"userId": 0, "movieId": 1, "hour": 3}
+COLS = {"userId": 0, "movieId": 1, "hour": 3, "genres": 4, "movie_age": 5, "weekday": 6}
 
 
 def brute_fit(rows, keys, lams):
@@ -74,6 +75,25 @@ def test_fit_and_score_match_brute_force(spark, keys, lams):
     assert row["n_missing"] == sum(m for _, _, m in brute_score(TEST, keys, mu, tables))
 
 
+def test_six_effects_of_several_groups_and_variants_match_brute_force(spark):
+    rnd = random.Random(3)
+    rows = [
+        (rnd.randint(1, 9), rnd.randint(1, 12), rnd.randint(1, 10) / 2, rnd.choice([5, 6, None]), rnd.choice(["a", "a|b", None]), rnd.choice([1.0, 2.0, None]), rnd.choice(["Monday", "Sunday"]), i % 3)
+        for i in range(300)
+    ]
+    df = spark.createDataFrame(rows, SCHEMA + ", genres string, movie_age double, weekday string, part int")
+    variants = [(0.0,) * 6, (4.0,) * 6, (4.0, 4.0, 4.0, 4.0, 4.0, 5.0), (4.0, 5.0, 1.0, 2.0, 3.0, 4.0)]
+    chain = effects.fit_chain(df, effects.SIX_KEYS, variants, [F.col("part") != g for g in range(3)])
+    scored = effects.score_chain(df, chain, "part").collect()
+    for g in range(3):
+        for i, lams in enumerate(variants):
+            fitted = brute_fit([r for r in rows if r[7] != g], effects.SIX_KEYS, lams)
+            want = sorted((r, p, m) for r, p, m in brute_score([r for r in rows if r[7] == g], effects.SIX_KEYS, *fitted) if None not in r)
+            got = sorted((tuple(r)[:8], r[f"pred_{i}"], r["missing"]) for r in scored if r["part"] == g and None not in tuple(r)[:8])
+            assert [(r, m) for r, _, m in got] == [(r, m) for r, _, m in want]
+            assert all(abs(a[1] - b[1]) < 1e-9 for a, b in zip(got, want))
+
+
 def test_null_keys_form_a_group_and_match_null(spark):
     train = spark.createDataFrame(TRAIN, SCHEMA)
     chain = effects.fit_chain(train, ["hour"], [(0.0,)])
