@@ -88,11 +88,13 @@ def label_columns(labels: list[str], taken: list[str]) -> dict[str, str]:
 def distinct_labels(df: DataFrame) -> list[str]:
     """The distinct non-null labels of ``genres``, sorted.
 
-    Computed as an aggregate over the data: labels are grouped map-side before
-    the shuffle, so only the (small) set of distinct labels reaches the driver.
+    Only distinct genres texts are split, and only the (small) set of distinct
+    labels reaches the driver.
     """
     labels = (
-        df.select(F.explode(split_genres()).alias("genre"))
+        df.select("genres")
+        .distinct()
+        .select(F.explode(split_genres()).alias("genre"))
         .where(F.col("genre").isNotNull())
         .distinct()
         .collect()

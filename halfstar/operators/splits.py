@@ -6,7 +6,8 @@
   the seed and the row's key, never on partitioning or file order.
 * Candidates: the first ceil(p x stratum rows) rows of each stratum in hash
   order; folds: rank modulo k, so fold sizes per stratum differ by at most one.
-  The exact rank is computed with :func:`halfstar.operators.ranking.rank_in_groups`.
+  The exact rank is computed with :func:`halfstar.operators.ranking.rank_in_groups`
+  and saved, as stratum sizes and the coverage rule read the ranked rows again.
 * Coverage: a held-out row stays held out only if its user and its movie each
   have a training row. Computed with per-key counts, one aggregate per key,
   instead of semi and anti joins; putting rows back never makes other rows
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.ranking import bucket_bits_for, order_hash, rank_in_groups
-from halfstar.session import Sized, sized
+from halfstar.session import Sized, materialize, sized
 
 DEFAULT_SEED = 1
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
@@ -70,7 +71,7 @@ def ranked_strata(rows: DataFrame, seed: int = DEFAULT_SEED, total: int | None =
 
 def stratified_sample(rows: DataFrame, p: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rows with ``stratum`` and ``candidate``: exactly ceil(p x stratum rows) per stratum."""
-    ranked = ranked_strata(rows, seed)
+    ranked = materialize(ranked_strata(rows, seed))
     sizes = ranked.groupBy("stratum").agg(F.count(F.lit(1)).alias("_ns"))
     # p is applied on exact integer counts: ceil(p * n) with a guard against
     # floating noise such as 0.1 * 30 = 3.0000000000000004.
@@ -84,7 +85,7 @@ def stratified_sample(rows: DataFrame, p: float, seed: int = DEFAULT_SEED) -> Da
 
 def stratified_folds(rows: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rows with ``stratum`` and ``fold`` (1..k): rank modulo k inside each stratum."""
-    ranked = ranked_strata(rows, seed)
+    ranked = materialize(ranked_strata(rows, seed))
     return ranked.withColumn("fold", (F.pmod(F.col("rank") - 1, F.lit(k)) + 1).cast("int")).drop("rank")
 
 

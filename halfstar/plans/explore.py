@@ -162,7 +162,7 @@ def dataset_profile(spark: SparkSession, data_dir: str, exact: bool = True) -> D
     """Rows, distinct users, movies and labels, mean rating, ratings per user and per movie."""
     rows = enriched(Workspace(spark, data_dir))
     distinct = F.count_distinct if exact else (lambda c: F.approx_count_distinct(c, 0.01))
-    labels = features.genres_long(rows.select("genres"), keep=[])
+    labels = features.genres_long(rows.select("genres").distinct(), keep=[])
     n_genres = labels.agg(
         (distinct(F.col("genre")) + F.max(F.when(F.col("genre").isNull(), 1).otherwise(0))).alias("n_genres")
     )
@@ -202,11 +202,12 @@ def approx_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per label, most rated first; null and 'NA' labels left out."""
-    labels = features.genres_long(enriched(Workspace(spark, data_dir)).select("genres"), keep=[])
+    texts = enriched(Workspace(spark, data_dir)).groupBy("genres").agg(F.count(F.lit(1)).alias("n"))
     return (
-        labels.where(F.col("genre").isNotNull() & (F.col("genre") != "NA"))
+        features.genres_long(texts, keep=["n"])
+        .where(F.col("genre").isNotNull() & (F.col("genre") != "NA"))
         .groupBy("genre")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "genre")
     )
 
@@ -254,11 +255,12 @@ def hist_movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per (label, release year) for movies released in 1930 or later."""
     rows = featured(Workspace(spark, data_dir)).where(F.col("movie_year") >= 1930)
-    labels = features.genres_long(rows.select("genres", "movie_year"), keep=["movie_year"])
+    texts = rows.groupBy("genres", "movie_year").agg(F.count(F.lit(1)).alias("n"))
     return (
-        labels.where(F.col("genre").isNotNull())
+        features.genres_long(texts, keep=["movie_year", "n"])
+        .where(F.col("genre").isNotNull())
         .groupBy("genre", "movie_year")
-        .agg(F.count(F.lit(1)).alias("n_ratings"))
+        .agg(F.sum("n").alias("n_ratings"))
     )
 
 
