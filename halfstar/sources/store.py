@@ -142,11 +142,16 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths)
 
-    def read_or_build(self, name: str, build) -> DataFrame:
-        """Read ``name`` if a snapshot exists, else build it with ``build()``, write, read."""
+    def read_or_build(
+        self, name: str, build, partition_by: list[str] | None = None, schema: StructType | str | None = None
+    ) -> DataFrame:
+        """Read ``name`` if a snapshot exists, else build it with ``build()``, write, read.
+
+        A table written in folders by ``partition_by`` needs its ``schema``, as folder names don't tell types.
+        """
         if not self.exists(name):
-            self.write(build(), name)
-        return self.read(name)
+            self.write(build(), name, partition_by=partition_by)
+        return self.read(name, schema)
 
     def replace(self, df: DataFrame, name: str, part: str = WHOLE) -> DataFrame:
         """Write a snapshot and return the table as read back (lineage cut)."""

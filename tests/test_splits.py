@@ -111,6 +111,16 @@ def test_validation_and_test_splits_obey_their_laws(spark, data_root):
         assert test.join(train.select("movieId").distinct(), "movieId", "left_anti").count() == 0
 
 
+def test_training_reads_no_file_of_the_validation_rows(spark, data_root):
+    spark.catalog.clearCache()
+    ws = split_jobs.Workspace(spark, f"{data_root}/odd")
+    whole, main = split_jobs.validation_split(ws).inputFiles(), split_jobs.main_set(ws)
+    assert {f.split("in_validation=")[1].split("/")[0] for f in whole} == {"true", "false"}
+    read = {r[0] for r in main.select(F.input_file_name()).distinct().collect()}
+    assert read and all("in_validation=false" in f for f in read)
+    assert main.schema["rating"].dataType.simpleString() == "double"
+
+
 def test_fold_tables_cover_every_clean_row(spark, data_root):
     data_dir = f"{data_root}/odd"
     folds = split_jobs.covered_folds(spark, data_dir)
