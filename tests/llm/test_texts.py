@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
@@ -84,6 +85,34 @@ def test_closed_syncmers_depend_on_their_own_characters_alone():
     assert places(passage, 0) <= places("ZZ" + passage + "YY", 2)
 
 
+def test_a_passage_keeps_all_its_anchors_in_a_long_text():
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(12_000)]
+    passage, before = " ".join(words[:50]), " ".join(words[50:6000])
+    text = " ".join([before, passage, *words[6000:], passage])
+    own = [(h, p + len(before) + 1) for h, p in fingerprints.anchors(passage).tolist()]
+    found = fingerprints.anchors(text)
+    assert len(own) > 30 and set(own) <= set(found.tolist())
+    assert all((found["hash"] == h).sum() == 2 for h, _ in own)
+    assert (fingerprints.read_fingerprint(fingerprints.write_fingerprint(found)) == found).all()
+    # One other word in a long text is seen.
+    assert 0.99 < fingerprints.likeness(found, fingerprints.anchors(text.replace(words[9000], "other"))) < 1
+
+
+@pytest.mark.parametrize("kinds", [2, 5, 40, 1000])
+def test_common_anchors_in_order_equal_brute_force(kinds):
+    rng = np.random.default_rng(kinds)
+    for _ in range(30):
+        a, b = (rng.integers(0, kinds, rng.integers(0, 90)).astype(np.uint32) for _ in range(2))
+        b = np.concatenate([b[:20], a[10:60], b[20:]])
+        row = [0] * (len(b) + 1)
+        for x in a:
+            last, row = row, [0]
+            for i, y in enumerate(b):
+                row.append(last[i] + 1 if x == y else max(row[i], last[i + 1]))
+        assert fingerprints.common_in_order(a, b) == row[-1]
+
+
 def test_archives_give_back_every_payload(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(web_archives, "FRAME_BYTES", 200)
     payloads = [b"", b"<p>a</p>", b"<p>a</p>", b"\r\n\r\nWARC/1.1\r\n", b"z" * 5000, b"", bytes(range(256)), b"<p>a</p>"]
