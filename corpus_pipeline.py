@@ -7,6 +7,7 @@ documents, so stages can be run, replaced or inspected one at a time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.llm.common import read_table, saved
 from halfstar.llm.exact_duplicates import without_copies
@@ -27,9 +28,17 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its runs of five words, directly or through others."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct().withColumnRenamed("doc_id", "kept_id")
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi")
+    """One document of each group that shares four fifths of its runs of five words, directly or through others.
+
+    The smallest doc_id of a group stays. Rows with different texts are compared and kept on their own, even if they
+    share a doc_id or have none.
+    """
+    row = F.xxhash64("doc_id", "text")
+    rows = docs.select("doc_id", "text", row.alias("row"))
+    groups = near_duplicates(rows, "row").select("row", "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
+    kept = rows.select("doc_id", "row").join(groups, "row").groupBy("component_id").agg(first).select(F.col("first.row").alias("kept_row"))
+    return docs.join(kept, row == F.col("kept_row"), "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from halfstar.llm import exact_duplicates, fuse_filter, near_duplicates
 from halfstar.llm.components import connected_components
 
@@ -70,6 +71,15 @@ def test_rows_without_id_and_empty_tables(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_dropped_and_kept_on_their_own(spark):
+    text, close, other = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 100), ("a", 98), ("b", 50)))
+    rows = [(9, text), (1, close), (9, other), (5, text.upper()), (5, "five"), (None, text + " more"), (None, "none")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(r["text"] for r in got.collect()) == sorted([close, other, "five", "none"])
+
+
 def test_connected_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(1, 40)]
     star = [(100, i) for i in range(101, 160)]
