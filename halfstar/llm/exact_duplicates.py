@@ -73,8 +73,11 @@ def _screen(new: pa.Table, filters: pa.Table) -> pa.Table:
 
 def seen_before(groups: DataFrame, docs: DataFrame, snapshot: Snapshot) -> DataFrame:
     """(digest, old, old_n): the snapshot's group for each of a batch's ``groups`` whose text it holds, byte for byte."""
-    filters = snapshot.filters.groupBy("bucket")
-    maybe = keyed(groups, snapshot.buckets).groupBy("bucket").cogroup(filters).applyInArrow(_screen, "digest string")
+    # A batch larger than the snapshot is dealt to several parts of each bucket, and each part gets the bucket's filter.
+    parts = max(1, math.ceil(groups.count() / (snapshot.buckets * KEYS_PER_FILTER)))
+    new = keyed(groups, snapshot.buckets).withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int"))
+    filters = snapshot.filters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    maybe = new.groupBy("bucket", "part").cogroup(filters.groupBy("bucket", "part")).applyInArrow(_screen, "digest string")
     old = snapshot.groups.select("digest", F.col("keep").alias("old"), F.col("n").alias("old_n"))
     pairs = materialize(maybe.join(old, "digest").join(groups.select("digest", "keep"), "digest"))
     text = lambda rows, keep, name: rows.select("digest", "id", "bare").join(pairs.select("digest", F.col(f"{keep}.id").alias("id")), ["digest", "id"]).groupBy("digest").agg(F.min("bare").alias(name))

@@ -115,3 +115,19 @@ def test_exact_copies_equal_brute_force(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(min(g)[1] for g in groups.values())
     assert exact_duplicates.exact_duplicates(docs.limit(0)).count() == 0
+
+
+def test_a_batch_much_larger_than_its_snapshot_is_screened_in_parts(spark, monkeypatch):
+    screen = exact_duplicates._screen
+
+    def screen_few(new, filters):
+        assert len(new) < 800, "too many digests at once"
+        return screen(new, filters)
+
+    monkeypatch.setattr(exact_duplicates, "KEYS_PER_FILTER", 500)
+    monkeypatch.setattr(exact_duplicates, "_screen", screen_few)
+    table = lambda start, end: exact_duplicates.with_digest(spark.range(start, end).selectExpr("id", "concat('text ', id % 6000) as text"), "id", "text")
+    snapshot = exact_duplicates.Snapshot.of(table(0, 20))
+    got = exact_duplicates.duplicate_groups(table(6010, 11_000), snapshot).collect()
+    assert len(got) == 4990
+    assert sorted(r["keep"]["id"] for r in got if r["n"] == 2) == list(range(10, 20))
