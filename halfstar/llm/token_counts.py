@@ -11,6 +11,7 @@ text add up to the document's.
 from __future__ import annotations
 
 import base64
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,10 @@ from halfstar.llm.common import read_table, tokenizer_file
 # How the vocabulary's texts are cut before pairs of bytes are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# What the pattern takes for white space, in runs so long that its look-ahead would run out of stack.
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_RUN = re.compile(f"(?<![{WHITE}])[{WHITE}]{{1000,}}")
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A byte-pair vocabulary from lines of a token in base64 and its rank."""
@@ -30,6 +35,27 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class TokenEncoder:
+    """Encodes texts of any kind and length with a byte-pair vocabulary."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.whole = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """The text's token ids. A run of white space is a piece of its own, but for its last character if a word follows."""
+        parts, at = [], 0
+        for run in LONG_RUN.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts += [self._ids(self.words, text[at : run.start()]), self._ids(self.whole, text[run.start() : end])]
+            at = end
+        return np.concatenate([*parts, self._ids(self.words, text[at:])])
+
+    @staticmethod
+    def _ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+        return encoding.encode_to_numpy(text, disallowed_special=())
+
+
 def borders_to_counts(ends: np.ndarray, borders: np.ndarray, rule: str) -> np.ndarray:
     """How many tokens lie before each border. ends: where each token ends, ascending."""
     edges = np.concatenate([[0], ends])
@@ -49,7 +75,8 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int], rule: str = "first",
 
     Sections start at the ascending code points in the array column
     ``starts_col`` and reach to the next start or the text's end; without that
-    column they are lines. Text before the first start is counted in doc_tokens alone.
+    column they are lines. Text before the first start is counted in doc_tokens alone,
+    and a document with an empty array has no row.
     A null or empty text has one empty section.
     """
     if rule not in ("first", "share"):
@@ -57,7 +84,7 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int], rule: str = "first",
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
-        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        encoder = TokenEncoder(shared.value)
         lengths = np.zeros(max(shared.value.values()) + 1, dtype=np.int64)
         lengths[list(shared.value.values())] = list(map(len, shared.value))
         for batch in batches:
@@ -67,8 +94,8 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int], rule: str = "first",
                 text = text or ""
                 raw = text.encode()
                 at = np.concatenate([np.flatnonzero((np.frombuffer(raw, dtype=np.uint8) & 0xC0) != 0x80), [len(raw)]])
-                borders = np.append(line_starts(raw) if given[i] is None else at[np.clip(given[i], 0, len(text))], len(raw)).astype(np.int64)
-                ends = np.cumsum(lengths[encoding.encode_to_numpy(text, disallowed_special=())])
+                borders = np.append(line_starts(raw) if given[i] is None else at[np.clip(np.array(given[i], dtype=np.int64), 0, len(text))], len(raw)).astype(np.int64)
+                ends = np.cumsum(lengths[encoder.encode(text)])
                 rows.append(np.full(len(borders) - 1, i))
                 spans.append(np.searchsorted(at, np.stack([borders[:-1], borders[1:]])))
                 counts.append(np.diff(borders_to_counts(ends, borders, rule)))
