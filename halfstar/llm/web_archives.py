@@ -26,6 +26,7 @@ from halfstar.llm.common import read_table, saved
 from halfstar.session import shared_dir, sized
 
 FRAME_BYTES, BUNDLE_BYTES = 1 << 20, 1 << 28
+READ_BYTES = 1 << 26  # of records, for a task that reads archives
 # The seekable format's marks: the skippable frame that holds the table, and the table's last four bytes.
 TABLE_MARK, FOOTER_MARK = 0x184D2A5E, 0x8F92EAB1
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -140,7 +141,11 @@ def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:0
 
 
 def read_archives(index: DataFrame) -> DataFrame:
-    """The records that ``index`` lists, with their payloads; each frame is read once."""
+    """The records that ``index`` lists, with their payloads; each frame is read once.
+
+    The frames are dealt to as many tasks as the records' bytes need. The index itself is too small to tell.
+    """
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // READ_BYTES + 1
 
     def read(batches):
         name = at = None
@@ -155,7 +160,7 @@ def read_archives(index: DataFrame) -> DataFrame:
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)], names=[p.split()[0] for p in RECORD.split(", ")])
 
-    return index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "offset").mapInArrow(read, RECORD)
+    return index.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame", "offset").mapInArrow(read, RECORD)
 
 
 def with_first_copy(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
