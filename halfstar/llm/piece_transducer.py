@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import math
 import re
+import struct
 from array import array
 
 import numpy as np
@@ -29,11 +30,57 @@ KNOWN_CHUNKS, KNOWN_PAIRS = 250_000, 500_000
 UNIGRAM, BPE = 1, 2
 # How many last characters tell how long a piece can be.
 TAIL = 3
-NORMAL, UNKNOWN, BYTE = 1, 2, 6
+FLOAT = struct.Struct("f")
+NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
+
+
+@functools.lru_cache(maxsize=1)
+def character_map(packed: bytes) -> dict[str, str]:
+    """What a model's packed normaliser replaces by what.
+
+    It holds a trie of UTF-8 bytes as an array of 32-bit units, after its size, and then the replacements. A unit has the byte that
+    leads to it in its low bits, a mark for a replacement, and the offset to what follows.
+    """
+    if not packed:
+        return {}
+    size = int.from_bytes(packed[:4], "little")
+    units, replacements = np.frombuffer(packed[4 : 4 + size], dtype="<u4"), packed[4 + size :]
+    after = lambda unit: (unit >> 10) << ((unit & 0x200) >> 6)
+    values = np.arange(1, 256, dtype=np.uint32)
+    table, level = {}, [(b"", int(after(units[0])))]
+    while level:
+        deeper = []
+        for first in range(0, len(level), 4096):
+            some = level[first : first + 4096]
+            places = np.array([place for _, place in some], dtype=np.uint32)[:, None] ^ values
+            found = (places < len(units)) & (units[np.minimum(places, len(units) - 1)] & 0x800000FF == values)
+            for node, value in np.argwhere(found).tolist():
+                place = int(places[node, value])
+                key, unit = some[node][0] + bytes([value + 1]), int(units[place])
+                place ^= after(unit)
+                deeper.append((key, place))
+                if unit & 0x100:
+                    start = int(units[place]) & 0x7FFFFFFF
+                    table[key.decode()] = replacements[start : replacements.index(b"\0", start)].decode()
+        level = deeper
+    return table
+
+
+def in_32_bits(x: float) -> float:
+    return FLOAT.unpack(FLOAT.pack(x))[0]
+
+
+def one_of(characters: set[str]) -> str:
+    """A pattern for any of ``characters``, or for nothing."""
+    return f"[{re.escape(''.join(sorted(characters)))}]" if characters else "(?!)"
 
 
 class PieceTransducer:
-    """Encodes and decodes with the pieces of a serialised model."""
+    """Encodes and decodes with the pieces of a serialised model.
+
+    The ids equal those of the library that reads such models, but for rare ties beside user-defined symbols in unigram models. It sums the weights of unigram paths in 32 bits, which can decide between
+    paths of equal weight, so these are summed alike here, over whole texts.
+    """
 
     def __init__(self, model: bytes):
         from sentencepiece import sentencepiece_model_pb2
@@ -41,16 +88,33 @@ class PieceTransducer:
         proto = sentencepiece_model_pb2.ModelProto()
         proto.ParseFromString(model)
         self.normaliser, self.kind = proto.normalizer_spec, proto.trainer_spec.model_type
-        if self.kind not in (UNIGRAM, BPE) or self.normaliser.precompiled_charsmap:
-            raise ValueError("only unigram and byte-pair models without a character map can be compiled")
+        if self.kind not in (UNIGRAM, BPE) or proto.trainer_spec.treat_whitespace_as_suffix:
+            raise ValueError("only unigram and byte-pair models with spaces before words can be compiled")
         pieces = proto.pieces
-        self.ids = {p.piece: i for i, p in enumerate(pieces) if p.type == NORMAL}
         self.scores = [p.score for p in pieces]
+        usual = [p.score for p in pieces if p.type == NORMAL]
+        self.unknown_weight = 10 - min(usual, default=0.0)
+        symbols = {p.piece: i for i, p in enumerate(pieces) if p.type == USER_DEFINED}
+        self.ids = {p.piece: i for i, p in enumerate(pieces) if p.type == NORMAL}
+        self.symbols, self.symbol = symbols, re.compile("(" + ("|".join(map(re.escape, sorted(symbols, key=len, reverse=True))) or "(?!)") + ")")
+        if self.kind == UNIGRAM:
+            # Symbols compete with other pieces here, at a weight that nearly always wins. In a byte-pair model nothing merges with them.
+            self.ids |= symbols
+            for piece, i in symbols.items():
+                self.scores[i] = in_32_bits(len(piece.encode()) * max([0.0, *usual]) - 0.1)
+        self.map = character_map(self.normaliser.precompiled_charsmap)
+        self.longest_key = max(map(len, self.map), default=0)
+        self.mapped = re.compile(f"(?s:{one_of({k for k in self.map if len(k) == 1})}|.(?={one_of({k[1] for k in self.map if len(k) > 1})}))")
         self.ranks = {p: -self.scores[i] for p, i in self.ids.items()}
+        self.texts = [p.piece for p in pieces]
+        if self.kind == BPE:
+            # Characters without a piece of their own can still merge into one, so they get ids past the last piece.
+            for c in sorted({c for p in self.ids for c in p} - self.ids.keys()):
+                self.ids[c] = len(self.texts)
+                self.texts.append(c)
         self.unknown = next(i for i, p in enumerate(pieces) if p.type == UNKNOWN)
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(pieces) if p.type == BYTE}
-        self.texts = [p.piece for p in pieces]
-        self.outputs = [p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b"" for p in pieces]
+        self.outputs = [p.piece.replace(SPACE, " ").encode() if p.type in (NORMAL, USER_DEFINED) else b"" for p in pieces]
         self.outputs[self.unknown] = " ⁇ ".encode()
         for value, i in self.bytes.items():
             self.outputs[i] = bytes([value])
@@ -66,19 +130,43 @@ class PieceTransducer:
 
         These are borders before a space mark and between a letter and certain signs. The parts repeat far more often than whole texts do.
         """
-        if any(SPACE in p.lstrip(SPACE) for p in self.ids):
+        if self.kind == UNIGRAM or any(SPACE in p.lstrip(SPACE) for p in self.ids):
             return re.compile("(?s).+")
         after_letter = {b for p in self.ids for a, b in zip(p, p[1:]) if a.isalpha()}
         signs = re.escape("".join(c for c in "\n,.;:!?|)\"%$*&#" if c not in after_letter))
         ends = f"{SPACE}*[^\\W\\d_]+(?=[{signs}])|" if signs else ""
         return re.compile(f"{ends}{SPACE}*[^{SPACE}]+|{SPACE}+")
 
+    def replaced(self, text: str) -> str:
+        """``text`` after the character map, from left to right and the longest first."""
+        out, at = [], 0
+        for found in self.mapped.finditer(text):
+            start = found.start()
+            if start < at:
+                continue
+            for end in range(min(len(text), start + self.longest_key), start, -1):
+                if (other := self.map.get(text[start:end])) is not None:
+                    out += text[at:start], other
+                    at = end
+                    break
+        return "".join([*out, text[at:]])
+
     def normalise(self, text: str) -> str:
-        if self.normaliser.remove_extra_whitespaces:
-            text = re.sub(" +", " ", text.strip(" "))
-        if text and self.normaliser.add_dummy_prefix:
+        if self.map:
+            # Every other part is a symbol, which stays as it is.
+            parts = self.symbol.split(text) if self.symbols else [text]
+            parts[::2] = map(self.replaced, parts[::2])
+            given, text = text, "".join(parts)
+        else:
+            given = text
+        spare = self.normaliser.remove_extra_whitespaces
+        if spare:
+            given = text = re.sub(" +", " ", text.lstrip(" "))
+        if given and self.normaliser.add_dummy_prefix:
             text = " " + text
-        return text.replace(" ", SPACE) if self.normaliser.escape_whitespaces else text
+        space = SPACE if self.normaliser.escape_whitespaces else " "
+        text = text.replace(" ", space)
+        return text.rstrip(space) if spare else text
 
     def merged(self, text: str) -> list[str]:
         """The characters of ``text`` after all merges, best score and then leftmost first."""
@@ -108,28 +196,29 @@ class PieceTransducer:
     def shortest_path(self, text: str) -> list[int]:
         """The ids on the path of least weight through the lattice of ``text``."""
         ids, reach = self.ids, self.reach
-        pairs, free = (None, -math.inf) if self.kind == UNIGRAM else (self.pairs, 0.0)
+        by_pairs = self.kind == BPE
+        pairs, free = (self.pairs, 0.0) if by_pairs else (None, -math.inf)
         total, last, start = [0.0], [-1], [0]
-        fallback = 10 - min(self.scores) if self.kind == UNIGRAM else 0.0
+        fallback = self.unknown_weight if self.kind == UNIGRAM else 0.0
         for end in range(1, len(text) + 1):
             best, by, since = math.inf, -1, end - 1
             for at in range(max(0, end - reach.get(text[max(0, end - TAIL) : end], TAIL - 1)), end):
                 if (piece := ids.get(text[at:end])) is not None:
                     if pairs is None or (w := pairs.get((last[at], piece))) is None:
                         w = self.weight(last[at], piece)
-                    if (w := total[at] + w) < best:
+                    if (w := total[at] + w if by_pairs else in_32_bits(total[at] + w)) < best:
                         best, by, since = w, piece, at
                         if best == free:
                             break
-            if by < 0 and text[end - 1] not in ids:
-                best = total[end - 1] + fallback
+            if text[end - 1] not in ids and (by < 0 or not by_pairs) and (w := in_32_bits(total[end - 1] + fallback)) < best:
+                best, by, since = w, -1, end - 1
             total.append(best)
             last.append(by)
             start.append(since)
         out: list[int] = []
         end = len(text)
         while end:
-            if last[end] >= 0:
+            if 0 <= last[end] < len(self.outputs):
                 out.append(last[end])
             else:
                 out += [self.bytes[b] for b in reversed(text[end - 1].encode())] if self.bytes else [self.unknown]
@@ -137,8 +226,21 @@ class PieceTransducer:
         return out[::-1]
 
     def encode(self, text: str) -> np.ndarray:
+        text = self.normalise(text)
+        if self.symbols and self.kind == BPE:
+            parts = self.symbol.split(text)
+            found = [array("i", [self.symbols[p]]).tobytes() if i % 2 else self._encode_part(p) for i, p in enumerate(parts)]
+        else:
+            found = [self._encode_part(text)]
+        ids = np.frombuffer(b"".join(found), dtype=np.int32)
+        if not self.bytes and (unknown := ids == self.unknown).any():
+            # Unknown characters in a row are one unknown piece.
+            ids = ids[~(unknown & np.concatenate([[False], unknown[:-1]]))]
+        return ids
+
+    def _encode_part(self, text: str) -> bytes:
         found, known = [], self.known
-        for chunk in self.chunks.findall(self.normalise(text)):
+        for chunk in self.chunks.findall(text):
             if (ids := known.get(chunk)) is None:
                 if len(known) >= KNOWN_CHUNKS:
                     known.clear()
@@ -146,7 +248,7 @@ class PieceTransducer:
                 if len(chunk) < 100:
                     known[chunk] = ids
             found.append(ids)
-        return np.frombuffer(b"".join(found), dtype=np.int32)
+        return b"".join(found)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space that encoding put before it. Bytes that are no UTF-8 become U+FFFD."""

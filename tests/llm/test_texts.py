@@ -44,6 +44,61 @@ def test_section_counts_add_up_and_follow_the_rule(spark, docs, rule):
         assert np.isclose(want.sum(), rows[0]["doc_tokens"])
 
 
+def test_long_runs_of_white_space_are_encoded_as_by_the_pattern():
+    import tiktoken
+
+    ranks = token_counts.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    encoding = tiktoken.Encoding("test", pat_str=token_counts.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoder, rng = token_counts.TokenEncoder(ranks), random.Random(1)
+    parts = ["a", "b c", "\n", " " * 1000, "\u3000" * 999 + "\n", "\x85" * 1200, " " * 3000, "x" * 2000, ".", "\x1c" * 1100]
+    for _ in range(100):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
+        assert encoder.encode(text).tolist() == encoding.encode_ordinary(text)
+
+
+def test_sections_may_start_anywhere_and_tables_be_empty(spark):
+    ranks = token_counts.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    text = "é " + " " * 1_000_000 + "end of text"
+    docs = spark.createDataFrame([(1, text, [0, 2, 1_000_002]), (2, text, []), (3, None, [0]), (4, "ab", [1, 9])], "doc_id long, text string, starts array<int>")
+    got = {(r["doc_id"], r["section"]): r for r in token_counts.count_tokens(docs, ranks, starts_col="starts").collect()}
+    assert {k: (r["start"], r["end"]) for k, r in got.items()} == {
+        (1, 0): (0, 2), (1, 1): (2, 1_000_002), (1, 2): (1_000_002, len(text)), (3, 0): (0, 0), (4, 0): (1, 2), (4, 1): (2, 2),
+    }
+    assert sum(r["tokens"] for (i, _), r in got.items() if i == 1) == got[1, 0]["doc_tokens"] > 3
+    assert token_counts.count_tokens(docs.limit(0), ranks).collect() == []
+
+
+@pytest.mark.parametrize("kind", [piece_transducer.UNIGRAM, piece_transducer.BPE])
+@pytest.mark.parametrize("fallback", [False, True])
+def test_models_of_all_kinds_give_the_ids_of_the_library(kind, fallback):
+    from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
+
+    packed = sentencepiece_model_pb2.ModelProto.FromString(SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()).normalizer_spec
+    some = ["a", "b", "c", "ab", " ", "  ", "the", "e\u0301", "é", "ﬁ", "Ａ", "\t", "<x>", "<x>y", "日本", ".", "▁", "\u200b", "½", "\x01", "ｶﾞ", "\n"]
+    for symbols, mapped, spare in [([], True, True), (["<x>", "<x>y", "cab"], True, True), (["<x>", "<x>y"], False, False), ([], False, True)]:
+        # A made-up vocabulary: parts of a few words, some characters only inside of longer pieces.
+        rng = random.Random(len(symbols))
+        parts = sorted({w[i:j] for w in ["▁abc", "▁abab", "aabb", "bca", "a.b", "▁the", "é▁"] for i in range(len(w)) for j in range(i + 1, len(w) + 1)} - {"b"})
+        rng.shuffle(parts)
+        model = sentencepiece_model_pb2.ModelProto()
+        if mapped:
+            model.normalizer_spec.CopyFrom(packed)
+        model.normalizer_spec.remove_extra_whitespaces = spare
+        model.trainer_spec.model_type, model.trainer_spec.byte_fallback = kind, fallback
+        pieces = [("<unk>", 2, 0), *((s, 4, 0) for s in symbols), *((p, 1, -i if kind == piece_transducer.BPE else -rng.uniform(1, 12)) for i, p in enumerate(parts))]
+        pieces += [(f"<0x{b:02X}>", 6, 0) for b in range(256)] * fallback
+        for piece, type_, score in pieces:
+            model.pieces.add(piece=piece, type=type_, score=score)
+        library, own = SentencePieceProcessor(model_proto=model.SerializeToString()), piece_transducer.PieceTransducer(model.SerializeToString())
+        for _ in range(200):
+            text = "".join(rng.choices(some, k=rng.randint(0, 15)))
+            assert own.encode(text).tolist() == library.encode(text), text
+
+
+def test_pieces_of_an_empty_table(spark, docs):
+    assert piece_transducer.encoded(docs.limit(0), piece_transducer.read_model(), decode=True).collect() == []
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark, docs):
     from sentencepiece import SentencePieceProcessor
 
@@ -133,6 +188,22 @@ def test_archives_give_back_every_payload(spark, tmp_path, monkeypatch):
     assert web_archives.read_archives(web_archives.write_archives(pages.limit(0), f"file://{tmp_path}/none")).count() == 0
 
 
+def test_archives_are_read_by_as_many_tasks_as_their_bytes_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archives, "FRAME_BYTES", 1000)
+    monkeypatch.setattr(web_archives, "READ_BYTES", 10_000)
+    pages = spark.range(100).selectExpr("id", "'http://x/' as url", "cast(repeat(string(id), 400) as binary) as payload", "bigint(null) as refers_to")
+    found = web_archives.read_archives(web_archives.write_archives(pages, f"file://{tmp_path}/archives"))
+    tasks = {r[0]: r[1] for r in found.groupBy(F.spark_partition_id()).count().collect()}
+    assert sum(tasks.values()) == 100 and len(tasks) > 4
+
+
+def test_small_payloads_and_repeated_ids_are_no_revisits(spark):
+    rows = [(1, "u", b"same"), (1, "u", b"same"), (2, "u", b"same"), (3, "u", b"ab"), (4, "u", b"ab")]
+    table = spark.createDataFrame([(i, u, bytearray(p)) for i, u, p in rows], "id long, url string, payload binary")
+    refers = lambda least: sorted((r["id"], r["refers_to"] or 0) for r in web_archives.with_first_copy(table, least).collect())
+    assert refers(3) == [(1, 0), (1, 0), (2, 1), (3, 0), (4, 0)] and refers(0) == [(1, 0), (1, 0), (2, 1), (3, 0), (4, 3)]
+
+
 def test_chat_records_of_many_layouts_become_turns(spark):
     # Made-up records, one for each of several layouts, and one of none.
     records = [
