@@ -10,6 +10,9 @@ complete snapshot. So
 * a job stopped in the middle leaves an incomplete snapshot that readers skip,
   and the rerun completes a new one (restart without loss or double rows),
 * no job ever deletes or overwrites files, in particular none it did not make.
+
+A table's folder also carries the state of the input tables it is built from. New
+input files so give new, empty folders to the tables that read them, and to no others.
 """
 
 from __future__ import annotations
@@ -27,9 +30,25 @@ from halfstar.sources.tables import table_path
 
 WHOLE = "all"
 
-# The input tables whose files identify a data folder's outputs.
 INPUT_TABLES = ("ratings", "movies", "rating_lines", "movie_lines", "rating_feed")
 
+# What stored tables are built from, themselves or through others. Tables not listed read all inputs.
+BUILT_FROM = {
+    ("ratings",): ("clean_ratings", "ratings_quarantine", "clean_user_index", "clean_item_index", "mf_tune", "mf_factors", "similar_movies"),
+    ("ratings", "movies"): (
+        "enriched_ratings", "six_effect_model", "covered_folds", "fold_rows", "validation_split", "train_test_split", "lambda_board",
+        "main_user_index", "main_item_index", "mf_tune_main", "mf_factors_main", "recommendations",
+    ),
+    ("rating_feed",): ("feed_events", "feed_quarantine"),
+    ("ratings", "rating_feed"): ("daily_movie_effects", "daily_movie_effects_run"),
+    ("ratings", "movies", "rating_feed"): ("feed_predictions", "results"),
+    ("rating_lines",): ("drop_lines",),
+    ("ratings", "rating_lines"): ("ratings_with_drops",),
+    ("movie_lines",): ("drop_movies", "drop_movies_quarantine"),
+    ("movies", "movie_lines"): ("movies_upserted",),
+}
+INPUTS_OF = {name: inputs for inputs, names in BUILT_FROM.items() for name in names}
+
 
 def _stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -47,30 +66,29 @@ def part_name(value: str) -> str:
 
 
 class TableStore:
-    """Named snapshot tables under one root folder."""
+    """Named snapshot tables under one root folder.
+
+    ``states`` tells the state of each input table, for tables that are derived from them.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, states: dict[str, list[tuple]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.states = states
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     @classmethod
-    def for_data(cls, spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -> "TableStore":
+    def for_data(cls, spark: SparkSession, data_dir: str) -> "TableStore":
         """The store for outputs derived from the tables in ``data_dir``.
 
-        The folder name carries the input folder, a fingerprint of its tables'
-        state and the version of the stored tables, so a changed input or a new
-        version never reads stale outputs.
+        The folder names carry the input folder, the version of the stored tables and the state of
+        each table's inputs, so a changed input or a new version never reads stale outputs.
         """
         probe = cls(spark, data_dir)
-        stats = []
-        for name in tables:
-            stats.extend(probe._state(table_path(data_dir, name)))
-        finger = hashlib.sha1(repr(sorted(stats)).encode()).hexdigest()[:10]
-        root = f"{shared_dir(spark)}/halfstar/{data_tag(data_dir)}-{finger}-v{TABLE_VERSION}"
-        return cls(spark, root)
+        states = {name: sorted(probe._state(table_path(data_dir, name))) for name in INPUT_TABLES}
+        return cls(spark, f"{shared_dir(spark)}/halfstar/{data_tag(data_dir)}-v{TABLE_VERSION}", states)
 
     @classmethod
     def for_streams(cls, spark: SparkSession, data_dir: str) -> "TableStore":
@@ -102,7 +120,11 @@ class TableStore:
         return fs.exists(self._Path(path + "/_SUCCESS"))
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder of a table, for the inputs as they are now."""
+        if self.states is None:
+            return f"{self.root}/{name}"
+        state = repr([(table, self.states[table]) for table in INPUTS_OF.get(name, INPUT_TABLES)])
+        return f"{self.root}/{name}-{hashlib.sha1(state.encode()).hexdigest()[:10]}"
 
     # -- API -----------------------------------------------------------------
     def write(self, df: DataFrame, name: str, part: str = WHOLE, partition_by: list[str] | None = None) -> str:
@@ -111,7 +133,7 @@ class TableStore:
         ``partition_by`` lays the snapshot out in Hive-style folders by those
         columns, so readers that filter on them skip the other folders.
         """
-        target = f"{self.root}/{name}/{part_name(part)}/v={_stamp()}"
+        target = f"{self.path(name)}/{part_name(part)}/v={_stamp()}"
         writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -120,7 +142,7 @@ class TableStore:
 
     def latest_paths(self, name: str, wanted: Callable[[str], bool] = bool) -> list[str]:
         """The newest complete snapshot of each part whose folder name is ``wanted``."""
-        base = f"{self.root}/{name}"
+        base = self.path(name)
         paths = []
         for part in filter(wanted, self._list_dirs(base)):
             versions = [v for v in self._list_dirs(f"{base}/{part}") if v.startswith("v=")]
