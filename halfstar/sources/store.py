@@ -34,10 +34,10 @@ INPUT_TABLES = ("ratings", "movies", "rating_lines", "movie_lines", "rating_feed
 
 # What stored tables are built from, themselves or through others. Tables not listed read all inputs.
 BUILT_FROM = {
-    ("ratings",): ("clean_ratings", "ratings_quarantine", "clean_user_index", "clean_item_index", "mf_tune", "mf_factors", "similar_movies"),
+    ("ratings",): ("clean_ratings", "ratings_quarantine", "clean_user_index", "clean_item_index", "mf_tune", "mf_factors", "movie_pairs", "similar_movies"),
     ("ratings", "movies"): (
         "enriched_ratings", "six_effect_model", "covered_folds", "fold_rows", "validation_split", "train_test_split", "lambda_board",
-        "main_user_index", "main_item_index", "mf_tune_main", "mf_factors_main", "recommendations",
+        "final_result", "mf_final_result", "main_user_index", "main_item_index", "mf_tune_main", "mf_factors_main", "recommendations",
     ),
     ("rating_feed",): ("feed_events", "feed_quarantine"),
     ("ratings", "rating_feed"): ("daily_movie_effects", "daily_movie_effects_run"),
