@@ -125,4 +125,4 @@ def daily_movie_effects(spark: SparkSession, data_dir: str, days: list | None =
         done = ws.store.replace(result.where(F.col("day").isin(todo)), "daily_movie_effects_run")
         for d in todo:
             ws.store.write(done.where(F.col("day") == F.lit(d)), "daily_movie_effects", str(d))
-    return ws.store.read("daily_movie_effects")
+    return ws.store.read("daily_movie_effects") if ws.store.exists("daily_movie_effects") else result

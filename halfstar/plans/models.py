@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from halfstar.functions.calendar import epoch_seconds_of_ntz
 from halfstar.operators import effects, explore
+from halfstar.operators.features import enrich, with_features
 from halfstar.plans.explore import FEATURED_CTE
 from halfstar.plans.ingest import FEED_CTE
 from halfstar.plans.workspace import Workspace
@@ -387,14 +389,11 @@ def score_with_model(model: DataFrame, rows: DataFrame) -> DataFrame:
     return out.select(*rows.columns, total.alias("prediction"), missing.alias("missing"))
 
 
-def score_events(ws: Workspace, events: DataFrame, model: DataFrame) -> DataFrame:
-    """Feed events (event_id, userId, movieId, rating, rated_at) scored with a saved model."""
-    from halfstar.functions.calendar import epoch_seconds_of_ntz
-    from halfstar.operators.features import enrich, with_features
-
-    rows = with_features(
-        enrich(events.withColumn("timestamp", epoch_seconds_of_ntz("rated_at")), ws.movies(), ws.movie_bytes)
-    ).select("event_id", "userId", "movieId", "rating", *[k for k in effects.SIX_KEYS if k not in ("userId", "movieId")])
+def score_events(ws: Workspace, events: DataFrame, model: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+    """Feed events (event_id, userId, movieId, rating, rated_at) scored with a saved model, and a catalogue if not the input one."""
+    timed = events.withColumn("timestamp", epoch_seconds_of_ntz("rated_at"))
+    enriched = enrich(timed, ws.movies(), ws.movie_bytes) if catalogue is None else enrich(timed, catalogue)
+    rows = with_features(enriched).select("event_id", "userId", "movieId", "rating", *[k for k in effects.SIX_KEYS if k not in ("userId", "movieId")])
     scored = score_with_model(model, rows)
     return scored.select("event_id", "userId", "movieId", "rating", "prediction", "missing")
 

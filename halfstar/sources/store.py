@@ -46,6 +46,7 @@ BUILT_FROM = {
     ("ratings", "rating_lines"): ("ratings_with_drops",),
     ("movie_lines",): ("drop_movies", "drop_movies_quarantine"),
     ("movies", "movie_lines"): ("movies_upserted",),
+    ("ratings", "movies", "rating_lines", "movie_lines"): ("refreshed_model",),
 }
 INPUTS_OF = {name: inputs for inputs, names in BUILT_FROM.items() for name in names}
 
