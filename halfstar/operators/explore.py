@@ -22,23 +22,24 @@ NARROW = {"rating", "rating_year", "hour", "movie_year", "movie_age"}
 QUARTILE_PROBS = [0.25, 0.5, 0.75]
 
 
-def top_k_with_ties(groups: DataFrame, weight: str, k: int, largest: bool = True) -> DataFrame:
+def top_k_with_ties(groups: DataFrame, weight: str, k: int, largest: bool = True, near: float = 0.0) -> DataFrame:
     """Groups whose weight is among the k largest (or smallest); ties at place k kept.
 
-    A group is kept if fewer than k groups have a larger (smaller) weight.
-    Null weights are left out.
+    A group is kept if fewer than k groups have a weight that is larger (smaller) by more than ``near``. Means that are
+    equal in exact arithmetic can differ in their last digits, so ties of means need a small ``near``. Null weights are left out.
     """
     order = F.col(weight).desc() if largest else F.col(weight).asc()
+    groups = groups.where(F.col(weight).isNotNull())
+    if near:
+        groups = materialize(groups)
+        best = groups.orderBy(order).select(weight).limit(k).collect()
+        last = best[-1][0] if best else 0.0
+        return groups.where(F.col(weight) >= last - near if largest else F.col(weight) <= last + near)
     w = Window.orderBy(order)
-    return (
-        groups.where(F.col(weight).isNotNull())
-        .withColumn("_rank", F.rank().over(w))
-        .where(F.col("_rank") <= k)
-        .drop("_rank")
-    )
+    return groups.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= k).drop("_rank")
 
 
-def flag_extremes(groups: DataFrame, key: str, weight: str, k: int, top: str, bottom: str) -> DataFrame:
+def flag_extremes(groups: DataFrame, key: str, weight: str, k: int, top: str, bottom: str, near: float = 0.0) -> DataFrame:
     """Add booleans: among the k largest / k smallest weights, ties kept (null weight: false).
 
     The groups are checkpointed once, the two tie-aware top-k lists are taken
@@ -46,8 +47,8 @@ def flag_extremes(groups: DataFrame, key: str, weight: str, k: int, top: str, bo
     by ``key`` (null-safe), so no task has to sort all groups.
     """
     done = materialize(groups)
-    hi = top_k_with_ties(done, weight, k, largest=True).select(F.col(key).alias("_hi"), F.lit(True).alias(top))
-    lo = top_k_with_ties(done, weight, k, largest=False).select(F.col(key).alias("_lo"), F.lit(True).alias(bottom))
+    hi = top_k_with_ties(done, weight, k, largest=True, near=near).select(F.col(key).alias("_hi"), F.lit(True).alias(top))
+    lo = top_k_with_ties(done, weight, k, largest=False, near=near).select(F.col(key).alias("_lo"), F.lit(True).alias(bottom))
     return (
         done.join(hi, F.col(key).eqNullSafe(F.col("_hi")), "left")
         .join(lo, F.col(key).eqNullSafe(F.col("_lo")), "left")
@@ -80,7 +81,8 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int, count_name: st
         hi = lo
     width = (hi - lo) / bins
     if width > 0:
-        b = F.least(F.floor((F.col("v") - F.lit(lo) + F.lit(near)) / F.lit(width)) + 1, F.lit(bins))
+        # Values may be computed again for the counts, and the smallest then come out a little lower.
+        b = F.greatest(F.lit(1), F.least(F.floor((F.col("v") - F.lit(lo) + F.lit(near)) / F.lit(width)) + 1, F.lit(bins)))
     else:
         b = F.lit(1)
     counts = v.select(b.cast("int").alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias(count_name))

@@ -43,6 +43,9 @@ MODELS = {
 
 SIX_LAMBDA = 4.75
 
+# Mean errors this close to each other are ties.
+ROUNDING = 1e-9
+
 # -- SQL restatement for DuckDB -------------------------------------------------
 
 TEST_CTE = FEED_CTE + """,
@@ -300,19 +303,19 @@ def _errors_by_title(spark, data_dir, keys) -> DataFrame:
 def worst_underpredicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles with the 10 largest mean errors of the movie+user model, ties kept."""
     per_title = _errors_by_title(spark, data_dir, ["movieId", "userId"])
-    return explore.top_k_with_ties(per_title, "error", 10, largest=True).orderBy(F.desc("error"))
+    return explore.top_k_with_ties(per_title, "error", 10, largest=True, near=ROUNDING).orderBy(F.desc("error"))
 
 
 def worst_overpredicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles with the 10 smallest mean errors of the movie+user model, ties kept."""
     per_title = _errors_by_title(spark, data_dir, ["movieId", "userId"])
-    return explore.top_k_with_ties(per_title, "error", 10, largest=False).orderBy("error")
+    return explore.top_k_with_ties(per_title, "error", 10, largest=False, near=ROUNDING).orderBy("error")
 
 
 def error_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean error and count per title for the six-effect model, with top-5 / bottom-5 flags."""
     per_title = _errors_by_title(spark, data_dir, effects.SIX_KEYS)
-    return explore.flag_extremes(per_title, "title", "error", 5, "top5", "bottom5")
+    return explore.flag_extremes(per_title, "title", "error", 5, "top5", "bottom5", near=ROUNDING)
 
 
 def movie_sums(spark: SparkSession, data_dir: str) -> DataFrame:
