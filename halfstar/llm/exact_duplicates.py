@@ -4,7 +4,7 @@ Two texts are equal when they are identical without their ASCII white space.
 The batch's own copies are grouped by digest first. A snapshot carries a binary fuse
 filter for each bucket of digests; the batch's digests are screened by them, and
 only those that a filter lets through are joined with the snapshot's groups, where
-their texts are compared byte by byte. New texts never leave the filters' side.
+their texts are compared byte by byte. Texts that match nothing are not shuffled while the matches are few enough to broadcast.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import fuse_filter
 from halfstar.llm.common import read_table
-from halfstar.session import materialize
+from halfstar.session import materialize, sized
 
 SPACES = " \t\n\v\f\r"
 KEYS_PER_FILTER = 100_000
@@ -79,8 +79,9 @@ def seen_before(groups: DataFrame, docs: DataFrame, snapshot: Snapshot) -> DataF
     filters = snapshot.filters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     maybe = new.groupBy("bucket", "part").cogroup(filters.groupBy("bucket", "part")).applyInArrow(_screen, "digest string")
     old = snapshot.groups.select("digest", F.col("keep").alias("old"), F.col("n").alias("old_n"))
-    pairs = materialize(maybe.join(old, "digest").join(groups.select("digest", "keep"), "digest"))
-    text = lambda rows, keep, name: rows.select("digest", "id", "bare").join(pairs.select("digest", F.col(f"{keep}.id").alias("id")), ["digest", "id"]).groupBy("digest").agg(F.min("bare").alias(name))
+    found = sized(maybe.join(old, "digest").join(groups.select("digest", "keep"), "digest"))
+    pairs = found.df
+    text = lambda rows, keep, name: rows.select("digest", "id", "bare").join(found.for_join().select("digest", F.col(f"{keep}.id").alias("id")), ["digest", "id"]).groupBy("digest").agg(F.min("bare").alias(name))
     same = text(docs, "keep", "new_text").join(text(snapshot.docs, "old", "old_text"), "digest").where("new_text = old_text").select("digest")
     # A kept row without an id can't be looked up by it; its digest has to do.
     unnamed = pairs.where("keep.id is null or old.id is null").select("digest")

@@ -73,13 +73,26 @@ def test_rows_without_id_and_empty_tables(spark):
 
 def test_rows_that_share_an_id_are_dropped_and_kept_on_their_own(spark):
     text, close, other = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 100), ("a", 98), ("b", 50)))
-    rows = [(9, text), (1, close), (9, other), (5, text.upper()), (5, "five"), (None, text + " more"), (None, "none")]
+    rows = [(9, text), (1, close), (9, other), (5, text.upper()), (5, "five"), (None, text + " more"), (None, "none"), (9, other), (None, "none"), (1, close)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert got.columns == docs.columns
     assert sorted(r["text"] for r in got.collect()) == sorted([close, other, "five", "none"])
 
 
+def test_the_whole_pipeline_drops_copies_and_encodes_the_rest(spark, data_root, tmp_path):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    copies = docs.where("n_chars > 400").withColumn("doc_id", docs.doc_id + 10_000_000)
+    near = copies.selectExpr("doc_id + 10000000 as doc_id", "concat(text, ' end') as text", "lang", "source", "n_chars")
+    docs.union(copies).unionByName(near).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{data_root}/sf0.001/labels.parquet").write.parquet(f"{tmp_path}/labels.parquet")
+    got = corpus_pipeline.run(spark, str(tmp_path))
+    assert got.columns == ["doc_id", "ids", "n_tokens"]
+    # Toxicity is judged first and may tell a text from its near copy, but never do two of a family stay.
+    ids = {r["doc_id"] for r in got.select("doc_id").collect()}
+    assert len(ids) > 50 and len({i % 10_000_000 for i in ids}) == len(ids)
+
+
 def test_connected_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(1, 40)]
     star = [(100, i) for i in range(101, 160)]
