@@ -15,6 +15,7 @@ from halfstar.llm.mixing import mixed_rows
 from halfstar.llm.near_duplicates import near_duplicates
 from halfstar.llm.piece_transducer import encoded, read_model
 from halfstar.llm.toxicity import trained_on, without_toxic
+from halfstar.session import sized
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,14 +32,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """One document of each group that shares four fifths of its runs of five words, directly or through others.
 
     The smallest doc_id of a group stays. Rows with different texts are compared and kept on their own, even if they
-    share a doc_id or have none.
+    share a doc_id or have none. Of rows that repeat both, one stays.
     """
     row = F.xxhash64("doc_id", "text")
     rows = docs.select("doc_id", "text", row.alias("row"))
     groups = near_duplicates(rows, "row").select("row", "component_id").distinct()
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
     kept = rows.select("doc_id", "row").join(groups, "row").groupBy("component_id").agg(first).select(F.col("first.row").alias("kept_row"))
-    return docs.join(kept, row == F.col("kept_row"), "left_semi")
+    docs = docs.join(kept, row == F.col("kept_row"), "left_semi")
+    # Only repeated rows have to be brought together.
+    repeated = sized(rows.groupBy("row").count().where("count > 1").select(F.col("row").alias("repeated_row"))).for_join()
+    once = docs.join(repeated, row == F.col("repeated_row"), "left_anti")
+    return once.unionByName(docs.join(repeated, row == F.col("repeated_row"), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
