@@ -4,12 +4,13 @@ A run of ``RUN`` code points is a closed syncmer when the smallest hash of its i
 runs of ``INNER`` lies at its first or last place. Whether a run is chosen
 depends on its own characters alone, so a passage gives the same anchors
 wherever it stands. A fingerprint holds all anchors of its text, repeated ones too, with
-their places. Two fingerprints are as alike as the share of anchors they have in
+their places. A fingerprint is about two thirds as long as its text. Two fingerprints are as alike as the share of anchors they have in
 common in the same order.
 """
 
 from __future__ import annotations
 
+from base64 import b64decode, b64encode
 from bisect import bisect_left
 from collections import defaultdict
 from functools import lru_cache
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RUN, INNER = 16, 6
+RUN, INNER = 24, 6
 BASE, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 ANCHOR = np.dtype([("hash", np.uint32), ("place", np.int64)])
 # Of any RUN - INNER + 1 runs in a row one is a syncmer, so the step from one anchor to the next fits a byte.
@@ -50,10 +51,9 @@ def anchors(text: str) -> np.ndarray:
             covered += step
         places = np.flatnonzero((inner[: len(least)] == least) | (inner[width - 1 :] == least))
     if len(places):
-        # Inner runs at the start, in the middle and at the end cover the whole run.
-        steps = [0, (RUN - INNER) // 2, RUN - INNER]
+        # Inner runs side by side cover the whole run.
         whole = inner[places]
-        for s in steps[1:]:
+        for s in range(INNER, RUN, INNER):
             whole = whole * BASE + inner[places + s]
         hashes = (whole * SPREAD) >> np.uint64(32)
     else:
@@ -64,14 +64,14 @@ def anchors(text: str) -> np.ndarray:
 
 
 def write_fingerprint(found: np.ndarray) -> str:
-    """Anchors as text: of each the hash and the step from the place before, in hexadecimal digits."""
+    """Anchors as text: of each the hash and the step from the place before, in Base64."""
     out = np.empty(len(found), dtype=STORED)
     out["hash"], out["step"] = found["hash"], np.diff(found["place"], prepend=0)
-    return out.tobytes().hex()
+    return b64encode(out.tobytes()).decode()
 
 
 def read_fingerprint(text: str) -> np.ndarray:
-    stored = np.frombuffer(bytes.fromhex(text), dtype=STORED)
+    stored = np.frombuffer(b64decode(text), dtype=STORED)
     out = np.empty(len(stored), dtype=ANCHOR)
     out["hash"], out["place"] = stored["hash"], np.cumsum(stored["step"], dtype=np.int64)
     return out
@@ -131,7 +131,7 @@ def fingerprints(docs: DataFrame, text_col: str = "text", others: dict[str, str]
     others = others or {}
 
     def run(batches):
-        # Fingerprints are longer than their texts, so a batch is answered in parts.
+        # The texts of a batch and all their anchors take several times its memory, so it is answered in parts.
         for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
             texts = [t or "" for t in batch["text"].to_pylist()]
             own = [anchors(t) for t in texts]

@@ -11,10 +11,10 @@ defaults, 40 bands of 6, a pair of similarity 0.8 escapes all bands with probabi
 (1 - 0.8 ** 6) ** 40, about 5 in a million, and more similar pairs far more
 rarely. Every link is confirmed on the full shingle sets.
 
-Large groups never become all their pairs. Equal sets count once. In each bucket the
-members are first compared with its smallest one. Members that this leaves outside their bucket's
-largest component are then held against the others in blocks of bounded size, each of which returns
-no more links than it takes to join its components.
+Large groups never become all their pairs. Equal sets count once, and so do buckets with
+equal members. In each bucket the members are first compared with its smallest one. Members that this leaves
+outside their bucket's largest component are then held against the others in blocks, which are bounded by the
+shingles that they hold. A block returns no more links than it takes to join its components.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import functools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,8 @@ from halfstar.session import materialize
 DOMAIN_BITS = 20
 MULTIPLIER, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 KNOWN_WORDS = 300_000
-# How many members of a bucket, and how many to hold against them, come together in one task.
-BLOCK = 1000
+# About how many shingles of a bucket's members, and of those to hold against them, come together in one task.
+BLOCK = 400_000
 
 
 class WordHashes(dict):
@@ -139,12 +140,24 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     return pairs.join(side("b"), "b").join(side("a"), "a").where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b").distinct()
 
 
+def shared_buckets(entries: DataFrame) -> DataFrame:
+    """(bucket, pivot, n) for the buckets of ``entries`` (id, bucket) with several members; of those with the same members, one.
+
+    Similar documents meet in many of their buckets. Members are told by their number, the smallest id and two
+    sums over 32 bits each of their hashes, which no number of members that fits a table brings to overflow.
+    """
+    member = F.xxhash64("id")
+    sums = [F.sum(F.shiftright(member, 32)).alias("high"), F.sum(member.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low")]
+    shared = entries.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("n"), *sums).where("n > 1")
+    return shared.groupBy("pivot", "n", "high", "low").agg(F.min("bucket").alias("bucket")).select("bucket", "pivot", "n")
+
+
 def in_blocks(placed: DataFrame) -> DataFrame:
-    """Deal the rows (bucket, id, component) of buckets with several components to blocks (bucket, part, block).
+    """Deal the rows (bucket, id, size, component) of buckets with several components to blocks (bucket, part, block).
 
     Each member outside its bucket's largest component, marked ``asks``, meets every member in some block.
     """
-    each = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    each = placed.groupBy("bucket", "component").agg(F.sum("size").alias("n"))
     buckets = each.groupBy("bucket").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("main")).where("most < n")
     buckets = buckets.select("bucket", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"), F.ceil((F.col("n") - F.col("most")) / BLOCK).cast("int").alias("blocks"))
     rows = materialize(placed.join(buckets, "bucket"))
@@ -157,19 +170,24 @@ def in_blocks(placed: DataFrame) -> DataFrame:
 
 def _links_in_block(percent: int):
     def run(block: pa.Table) -> pa.Table:
+        block = block.take(np.argsort(pc.list_value_length(block["shingles"]).to_numpy(), kind="stable"))
         asks, ids, component = (block[c].to_numpy() for c in ("asks", "id", "component"))
         component = component.copy()
         sets = block["shingles"].combine_chunks()
-        sizes = np.diff(sets.offsets.to_numpy())
+        sizes = np.diff(sets.offsets.to_numpy().astype(np.int64))
         _, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
         starts = np.cumsum(sizes) - sizes
         wanted, links = np.zeros(codes.max() + 1, dtype=np.int64), []
         for q in np.flatnonzero(asks):
-            own = codes[starts[q] : starts[q] + sizes[q]]
+            # Rows come by size, and similar sets are of similar size.
+            first = np.searchsorted(sizes, -(-percent * sizes[q] // 100))
+            end = np.searchsorted(sizes, 100 * sizes[q] // percent, side="right")
+            own, here = codes[starts[q] : starts[q] + sizes[q]], slice(first, end)
             wanted[own] = 1
-            both = np.add.reduceat(wanted[codes], starts)
+            both = np.add.reduceat(wanted[codes[starts[first] : starts[end - 1] + sizes[end - 1]]], starts[here] - starts[first])
             wanted[own] = 0
-            near = 100 * both >= percent * (sizes + sizes[q] - both)
+            near = np.zeros(len(ids), dtype=bool)
+            near[here] = 100 * both >= percent * (sizes[here] + sizes[q] - both)
             for other in np.unique(component[near & (component != component[q])]):
                 links.append((ids[q], ids[np.argmax(near & (component == other))]))
                 component[component == other] = component[q]
@@ -189,14 +207,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = saved(docs.mapInArrow(_signatures(words, bands, rows), "id long, size long, set_key binary, buckets array<long>"), "signatures")
-    distinct = signed.where("id is not null and size > 0").groupBy("set_key").agg(F.min(F.struct("id", "buckets")).alias("first"))
-    entries = distinct.select("first.id", F.explode("first.buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(entries.join(shared, "bucket"))
+    distinct = signed.where("id is not null and size > 0").groupBy("set_key").agg(F.min(F.struct("id", "size", "buckets")).alias("first"))
+    entries = distinct.select("first.id", "first.size", F.explode("first.buckets").alias("bucket"))
+    members = materialize(entries.join(shared_buckets(entries), "bucket"))
 
     links = materialize(confirmed(members.where("id > pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), docs, words, percent))
     found = connected_components(links)
-    placed = members.where("n > 2").join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    placed = members.where("n > 2").join(found, "id", "left").select("bucket", "id", "size", F.coalesce("component", "id").alias("component"))
     blocks = materialize(in_blocks(materialize(placed)))
     blocks = blocks.join(sets_of(blocks.select("id").distinct(), docs, words), "id")
     more = materialize(blocks.groupBy("bucket", "part", "block").applyInArrow(_links_in_block(percent), "a long, b long").distinct())

@@ -57,13 +57,20 @@ def families():
 
 @pytest.mark.parametrize("words", [2, 5])
 def test_components_equal_brute_force(spark, families, words, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 25)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 2500)
     docs = spark.createDataFrame([(i, t, "extra") for i, t in families.items()], "doc_id long, text string, component string")
     got = near_duplicates.near_duplicates(docs, words=words).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_components(families, words)
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+def test_buckets_with_equal_members_count_once(spark):
+    buckets = {1: [5, 7], 2: [7, 5], 3: [5, 8], 4: [5, 7, 8], 5: [9], 6: [5, 5, 7], 7: [5, 7, 7], 8: [8, 7, 5]}
+    entries = spark.createDataFrame([(i, b) for b, ids in buckets.items() for i in ids], "id long, bucket long")
+    got = {tuple(r) for r in near_duplicates.shared_buckets(entries).collect()}
+    assert got == {(1, 5, 2), (3, 5, 2), (4, 5, 3), (6, 5, 3), (7, 5, 3)}
+
+
 def test_rows_without_id_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c"), (7, "a b c"), (7, "a b c"), (9, "a b c")], "doc_id long, text string")
     got = sorted((r["doc_id"] or 0, r["component_id"]) for r in near_duplicates.near_duplicates(docs).collect())
