@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators import cleaning
 from halfstar.plans.workspace import Workspace
 from halfstar.sources import lines
+from halfstar.sources.merged import merged_ratings
 
 # Shared pieces of the SQL statements that restate the jobs for DuckDB over
 # the input tables: the valid star values and the clean ratings.
@@ -200,15 +200,16 @@ def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_rating_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ratings plus the valid drop rows, one latest rating per (userId, movieId).
 
-    Written as a new snapshot of the ratings table: a rerun or a restart after
-    a stop rebuilds the same snapshot, so nothing is lost or counted twice.
+    Drop files that the table holds already are not merged again, and a new one rewrites only the
+    buckets of users and movies that it touches. A rerun changes nothing.
     """
     ws = Workspace(spark, data_dir)
-    drops = _drop_rows(ws).select("userId", "movieId", "rating", "timestamp")
-    return ws.store.read_or_build(
-        "ratings_with_drops",
-        lambda: cleaning.latest_per_pair(ws.clean().unionByName(drops)),
-    )
+    drops = _drop_rows(ws)
+    values = F.xxhash64("line_no", "userId", "movieId", "rating", "timestamp")
+    state = drops.groupBy("file").agg(F.count("*").alias("n"), F.bit_xor(values).alias("values"))
+    files = {f"{r['file']}:{r['n']}:{r['values']}": r["file"] for r in state.collect()}
+    rows_of = lambda new: drops.where(F.col("file").isin([files[source] for source in new]))
+    return merged_ratings(ws.store, "ratings_with_drops", ws.clean, list(files), rows_of)
 
 
 def _coverage(ws: Workspace) -> DataFrame:

@@ -34,7 +34,11 @@ INPUT_TABLES = ("ratings", "movies", "rating_lines", "movie_lines", "rating_feed
 
 # What stored tables are built from, themselves or through others. Tables not listed read all inputs.
 BUILT_FROM = {
-    ("ratings",): ("clean_ratings", "ratings_quarantine", "clean_user_index", "clean_item_index", "mf_tune", "mf_factors", "movie_pairs", "similar_movies"),
+    ("ratings",): (
+        "clean_ratings", "ratings_quarantine", "clean_user_index", "clean_item_index", "mf_tune", "mf_factors", "movie_pairs", "similar_movies",
+        # These two record the updates that they hold by themselves.
+        "ratings_with_drops", "ratings_with_drops_sources", "ratings_with_feed", "ratings_with_feed_sources",
+    ),
     ("ratings", "movies"): (
         "enriched_ratings", "six_effect_model", "covered_folds", "fold_rows", "validation_split", "train_test_split", "lambda_board",
         "final_result", "mf_final_result", "main_user_index", "main_item_index", "mf_tune_main", "mf_factors_main", "recommendations",
@@ -43,7 +47,6 @@ BUILT_FROM = {
     ("ratings", "rating_feed"): ("daily_movie_effects", "daily_movie_effects_run"),
     ("ratings", "movies", "rating_feed"): ("feed_predictions", "results"),
     ("rating_lines",): ("drop_lines",),
-    ("ratings", "rating_lines"): ("ratings_with_drops",),
     ("movie_lines",): ("drop_movies", "drop_movies_quarantine"),
     ("movies", "movie_lines"): ("movies_upserted",),
     ("ratings", "movies", "rating_lines", "movie_lines"): ("refreshed_model",),
@@ -154,6 +157,13 @@ class TableStore:
                     break
         return paths
 
+    def bucket_paths(self, name: str, prefix: str) -> dict[int, str]:
+        """The newest folder of each bucket, over the parts of ``name`` whose folder names start with ``prefix``, in their order."""
+        found = {}
+        for path in self.latest_paths(name, lambda part: part.startswith(prefix)):
+            found |= {int(d.split("=")[1]): f"{path}/{d}" for d in self._list_dirs(path) if d.startswith("bucket=")}
+        return found
+
     def exists(self, name: str) -> bool:
         return bool(self.latest_paths(name))
 

@@ -30,6 +30,7 @@ from halfstar.plans.models import SCORE_FEED_SQL, score_events, six_effect_model
 from halfstar.plans.workspace import Workspace
 from halfstar.session import materialize, sized
 from halfstar.sources import tables
+from halfstar.sources.merged import SCHEMA, merged_ratings
 from halfstar.sources.store import TableStore, part_name
 
 GATHER_EVERY = 50
@@ -51,9 +52,6 @@ SELECT userId, movieId, rating, "timestamp" FROM (
 PREDICTION_SCHEMA = "event_id long, userId long, movieId long, rating double, prediction double, missing boolean"
 
 
-UPDATE_SCHEMA = "userId long, movieId long, rating double, timestamp long"
-
-
 def _part(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
@@ -117,8 +115,8 @@ def stream_upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ratings with the streamed feed events merged in, latest rating per pair winning; written.
 
     Each batch writes its events as rating rows (one latest row per pair). When all
-    new events are in, they are merged with the clean ratings into a new
-    snapshot of the merged table, which does not depend on arrival order or replays.
+    new events are in, the batches that the merged table doesn't hold yet are merged into the
+    buckets that they touch. The result does not depend on arrival order or replays.
     """
     ws, store = Workspace(spark, data_dir), TableStore.for_streams(spark, data_dir)
 
@@ -129,9 +127,5 @@ def stream_upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         store.write(cleaning.latest_per_pair(rows), "rating_updates", _part(batch_id))
 
     _run(tables.rating_feed_stream(spark, data_dir), store, "upsert_ratings", handle)
-    merged = ws.clean()
-    if store.exists("rating_updates"):
-        merged = merged.unionByName(store.read("rating_updates", UPDATE_SCHEMA))
-    merged = cleaning.latest_per_pair(merged).select("userId", "movieId", "rating", "timestamp")
-    store.write(merged, "merged_ratings")
-    return store.read("merged_ratings", UPDATE_SCHEMA)
+    rows_of = lambda batches: spark.read.schema(SCHEMA).parquet(*batches)
+    return merged_ratings(ws.store, "ratings_with_feed", ws.clean, store.latest_paths("rating_updates"), rows_of)
