@@ -118,11 +118,11 @@ def daily_movie_effects(spark: SparkSession, data_dir: str, days: list | None =
     """
     ws = Workspace(spark, data_dir)
     result = daily_effects(ws.clean(), ws.feed_events())
-    todo = days
-    if todo is None:
-        todo = [r["day"] for r in result.select("day").distinct().orderBy("day").collect()]
-    if todo:
-        done = ws.store.replace(result.where(F.col("day").isin(todo)), "daily_movie_effects_run")
-        for d in todo:
+    if days != []:
+        wanted = result if days is None else result.where(F.col("day").isin(days))
+        # A day has no more rows than there are movies, so a task can write it; each day then reads its own folder.
+        ws.store.write(wanted.repartition("day"), "daily_movie_effects_run", partition_by=["day"])
+        done = ws.store.read("daily_movie_effects_run", result.schema).select(result.columns)
+        for d in days or sorted(r["day"] for r in done.select("day").distinct().collect()):
             ws.store.write(done.where(F.col("day") == F.lit(d)), "daily_movie_effects", str(d))
     return ws.store.read("daily_movie_effects") if ws.store.exists("daily_movie_effects") else result

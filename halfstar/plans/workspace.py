@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.functions.calendar import epoch_seconds_of_ntz
 from halfstar.operators import cleaning
 from halfstar.operators.features import enrich, with_features
-from halfstar.session import size_in_bytes
+from halfstar.session import materialize, size_in_bytes
 from halfstar.sources import tables
 from halfstar.sources.store import TableStore
 
@@ -49,7 +49,7 @@ class Workspace:
     def feed_events(self) -> DataFrame:
         """Feed events: first arrival per event_id, valid ratings only (quarantine written)."""
         if not self.store.exists("feed_events"):
-            good, bad = cleaning.dedupe_feed(self.raw("rating_feed"))
+            good, bad = cleaning.split_valid_events(materialize(cleaning.first_arrivals(self.raw("rating_feed"))))
             self.store.write(bad, "feed_quarantine")
             self.store.write(good, "feed_events")
         return self.store.read("feed_events").select(
