@@ -42,6 +42,7 @@ BUILT_FROM = {
     ("ratings", "movies"): (
         "enriched_ratings", "six_effect_model", "covered_folds", "fold_rows", "validation_split", "train_test_split", "lambda_board",
         "final_result", "mf_final_result", "main_user_index", "main_item_index", "mf_tune_main", "mf_factors_main", "recommendations",
+        "rating_predictors",
     ),
     ("rating_feed",): ("feed_events", "feed_quarantine"),
     ("ratings", "rating_feed"): ("daily_movie_effects", "daily_movie_effects_run"),
