@@ -52,13 +52,13 @@ SELECT userId, movieId, rating, "timestamp" FROM (
 PREDICTION_SCHEMA = "event_id long, userId long, movieId long, rating double, prediction double, missing boolean"
 
 
-def _part(batch_id: int) -> str:
+def batch_part(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
-def _earlier_ids(store: TableStore, log: str, batch_id: int) -> tuple[list[str], int]:
-    """Where the event ids of all batches before ``batch_id`` lie, and how many of these parts are not gathered yet."""
-    here = part_name(_part(batch_id))
+def earlier_parts(store: TableStore, log: str, batch_id: int) -> tuple[list[str], int]:
+    """Where the parts that all batches before ``batch_id`` wrote to ``log`` lie, and how many of these parts are not gathered yet."""
+    here = part_name(batch_part(batch_id))
     gathered = store.latest_paths(f"{log}_gathered", lambda part: part < here)[-1:]
     since = gathered[0].rstrip("/").split("/")[-2] if gathered else ""
     single = store.latest_paths(log, lambda part: since < part < here)
@@ -72,19 +72,19 @@ def new_events(store: TableStore, log: str, batch: DataFrame, batch_id: int) ->
     source files are scanned once for all outputs of the batch.
     """
     first = materialize(cleaning.first_arrivals(batch))
-    paths, single = _earlier_ids(store, log, batch_id)
+    paths, single = earlier_parts(store, log, batch_id)
     if paths:
         earlier = store.spark.read.schema("event_id long").parquet(*paths)
         if single >= GATHER_EVERY:
             # Named for the last batch it holds, so that a replay of this one finds it as well.
-            store.write(earlier, f"{log}_gathered", _part(batch_id - 1))
+            store.write(earlier, f"{log}_gathered", batch_part(batch_id - 1))
         ids = sized(first.select("event_id")).for_join()
         first = first.join(earlier.join(ids, "event_id", "left_semi").distinct(), "event_id", "left_anti")
-    target = store.write(first, log, _part(batch_id))
+    target = store.write(first, log, batch_part(batch_id))
     return store.spark.read.schema(first.schema).parquet(target)
 
 
-def _run(stream: DataFrame, store: TableStore, name: str, handle) -> None:
+def run_batches(stream: DataFrame, store: TableStore, name: str, handle) -> None:
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", store.path(f"_streams/{name}"))
@@ -102,10 +102,10 @@ def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         events = new_events(store, "score_events", batch, batch_id)
         good, bad = cleaning.split_valid_events(events)
-        store.write(bad, "feed_quarantine", _part(batch_id))
-        store.write(score_events(ws, good, model), "feed_predictions", _part(batch_id))
+        store.write(bad, "feed_quarantine", batch_part(batch_id))
+        store.write(score_events(ws, good, model), "feed_predictions", batch_part(batch_id))
 
-    _run(tables.rating_feed_stream(spark, data_dir), store, "score_feed", handle)
+    run_batches(tables.rating_feed_stream(spark, data_dir), store, "score_feed", handle)
     if not store.exists("feed_predictions"):
         return spark.createDataFrame([], PREDICTION_SCHEMA)
     return store.read("feed_predictions", PREDICTION_SCHEMA)
@@ -124,8 +124,8 @@ def stream_upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         events = new_events(store, "upsert_events", batch, batch_id)
         good, _ = cleaning.split_valid_events(events)
         rows = good.select("userId", "movieId", "rating", epoch_seconds_of_ntz("rated_at").alias("timestamp"))
-        store.write(cleaning.latest_per_pair(rows), "rating_updates", _part(batch_id))
+        store.write(cleaning.latest_per_pair(rows), "rating_updates", batch_part(batch_id))
 
-    _run(tables.rating_feed_stream(spark, data_dir), store, "upsert_ratings", handle)
+    run_batches(tables.rating_feed_stream(spark, data_dir), store, "upsert_ratings", handle)
     rows_of = lambda batches: spark.read.schema(SCHEMA).parquet(*batches)
     return merged_ratings(ws.store, "ratings_with_feed", ws.clean, store.latest_paths("rating_updates"), rows_of)
