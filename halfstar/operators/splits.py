@@ -19,7 +19,7 @@ from __future__ import annotations
 import bisect
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.ranking import bucket_bits_for, order_hash, rank_in_groups
@@ -108,20 +108,10 @@ def cover_holdout(rows: DataFrame, candidate: str = "candidate") -> DataFrame:
 
 def cover_folds(rows: DataFrame, fold: str = "fold") -> DataFrame:
     """Add ``held_out_fold``: the fold, if the row's user and movie occur in another fold; else null."""
-    out = rows
-    for key in ("movieId", "userId"):
-        per_fold = rows.groupBy(key, fold).agg(F.count(F.lit(1)).alias("_nf"))
-        per_key = per_fold.groupBy(key).agg(F.sum("_nf").alias("_na"))
-        other = sized(
-            per_fold.join(per_key, key).select(
-                key, fold, (F.col("_na") - F.col("_nf")).alias(f"_o_{key}")
-            )
-        )
-        out = out.join(other.for_join(), [key, fold], "left")
-    keep = (F.col("_o_movieId") > 0) & (F.col("_o_userId") > 0)
-    return out.withColumn(
-        "held_out_fold", F.when(keep, F.col(fold)).cast("int")
-    ).drop("_o_movieId", "_o_userId")
+    movies = sized(rows.groupBy("movieId").agg((F.min(fold) < F.max(fold)).alias("_others")))
+    user = Window.partitionBy("userId")
+    keep = F.col("_others") & F.col("userId").isNotNull() & (F.min(fold).over(user) < F.max(fold).over(user))
+    return rows.join(movies.for_join(), "movieId", "left").withColumn("held_out_fold", F.when(keep, F.col(fold)).cast("int")).drop("_others")
 
 
 def quota(p: float, n: int) -> int:

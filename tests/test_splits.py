@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators import splits
@@ -129,3 +130,32 @@ def test_fold_tables_cover_every_clean_row(spark, data_root):
     bad = folds.where(F.col("held_out_fold").isNotNull() & (F.col("held_out_fold") != F.col("fold")))
     assert bad.count() == 0
     assert tuning.fold_rows(split_jobs.Workspace(spark, data_dir)).count() == clean_n
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """The number of rows of each table that a split writes to the shared folder."""
+    counts = []
+
+    def watched(write, rows_of):
+        def run(df):
+            done = write(df)
+            counts.append(rows_of(done).count())
+            return done
+
+        return run
+
+    monkeypatch.setattr(splits, "sized", watched(splits.sized, lambda done: done.df))
+    monkeypatch.setattr(splits, "materialize", watched(splits.materialize, lambda done: done))
+    return counts
+
+
+def three_ratings_each(spark, users: int):
+    rows = [(u, (u + i) % 7, (u * 5 + i * i) % 10 / 2 + 0.5, (u + i) % 5 + 1) for u in range(users) for i in range(3)]
+    return spark.createDataFrame(rows, "userId long, movieId long, rating double, fold int")
+
+
+def test_fold_coverage_stores_no_row_per_user(spark, stored):
+    found = splits.cover_folds(three_ratings_each(spark, 500))
+    assert found.where("held_out_fold = fold").count() == 1500
+    assert max(stored) < 100
