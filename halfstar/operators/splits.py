@@ -6,12 +6,11 @@
   the seed and the row's key, never on partitioning or file order.
 * Candidates: the first ceil(p x stratum rows) rows of each stratum in hash
   order; folds: rank modulo k, so fold sizes per stratum differ by at most one.
-  The exact rank is computed with :func:`halfstar.operators.ranking.rank_in_groups`
-  and saved, as stratum sizes and the coverage rule read the ranked rows again.
+  The folds' exact rank is computed with :func:`halfstar.operators.ranking.rank_in_groups`
+  and saved, as the coverage rule reads the ranked rows again.
 * Coverage: a held-out row stays held out only if its user and its movie each
-  have a training row. Computed with per-key counts, one aggregate per key,
-  instead of semi and anti joins; putting rows back never makes other rows
-  valid, so one pass is exact.
+  have a training row. Putting rows back never makes other rows valid, so one
+  pass is exact.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.ranking import bucket_bits_for, order_hash, rank_in_groups
-from halfstar.session import Sized, materialize, sized
+from halfstar.session import materialize, sized
 
 DEFAULT_SEED = 1
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
@@ -70,17 +69,25 @@ def ranked_strata(rows: DataFrame, seed: int = DEFAULT_SEED, total: int | None =
 
 
 def stratified_sample(rows: DataFrame, p: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Rows with ``stratum`` and ``candidate``: exactly ceil(p x stratum rows) per stratum."""
-    ranked = materialize(ranked_strata(rows, seed))
-    sizes = ranked.groupBy("stratum").agg(F.count(F.lit(1)).alias("_ns"))
+    """Rows with ``stratum`` and ``candidate``: exactly ceil(p x stratum rows) per stratum.
+
+    Counts per hash bucket tell in which bucket a stratum's last candidate is. Only the rows of that one are ranked;
+    all others stay where they are.
+    """
+    bits = bucket_bits_for(rows.count())
+    rows = rows.withColumn("stratum", stratum_of("rating", rating_breaks(rows)))
+    order = order_hash(seed, "userId", "movieId")
+    bucket = F.shiftrightunsigned(order, 64 - bits).cast("int")
+    so_far, all_of = Window.partitionBy("stratum").orderBy("_bucket"), Window.partitionBy("stratum")
+    counts = rows.groupBy("stratum", bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_nb"))
     # p is applied on exact integer counts: ceil(p * n) with a guard against
     # floating noise such as 0.1 * 30 = 3.0000000000000004.
-    quota = F.ceil(F.round(F.lit(p) * F.col("_ns"), 9))
-    return (
-        ranked.join(F.broadcast(sizes), "stratum")
-        .withColumn("candidate", F.col("rank") <= quota)
-        .drop("_ns", "rank")
-    )
+    quota = F.ceil(F.round(F.lit(p) * F.sum("_nb").over(all_of), 9))
+    left = counts.select("stratum", "_bucket", "_nb", (quota - F.sum("_nb").over(so_far) + F.col("_nb")).alias("_left"))
+    last = {r["stratum"]: r for r in left.where("_left > 0 and _left <= _nb").collect()}
+    of = lambda name: F.coalesce(*[F.when(F.col("stratum") == k, F.lit(r[name])) for k, r in last.items()], F.lit(-1))
+    ranked = rows.where(bucket == of("_bucket")).withColumn("candidate", F.row_number().over(all_of.orderBy(order, "userId", "movieId")) <= of("_left"))
+    return rows.where(bucket != of("_bucket")).withColumn("candidate", bucket < of("_bucket")).unionByName(ranked)
 
 
 def stratified_folds(rows: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -89,21 +96,15 @@ def stratified_folds(rows: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> D
     return ranked.withColumn("fold", (F.pmod(F.col("rank") - 1, F.lit(k)) + 1).cast("int")).drop("rank")
 
 
-def _key_counts(rows: DataFrame, key: str, train_flag: str) -> Sized:
-    counts = rows.groupBy(key).agg(F.count_if(F.col(train_flag)).alias(f"_t_{key}"))
-    return sized(counts)
-
-
 def cover_holdout(rows: DataFrame, candidate: str = "candidate") -> DataFrame:
     """Add ``held_out``: a candidate whose userId and movieId each occur in a non-candidate row."""
-    flagged = rows.withColumn("_train", ~F.col(candidate))
-    out = flagged
+    out, held = rows, F.col(candidate)
     for key in ("movieId", "userId"):
-        out = out.join(_key_counts(flagged, key, "_train").for_join(), key, "left")
-    return out.withColumn(
-        "held_out",
-        F.col(candidate) & (F.col("_t_movieId") > 0) & (F.col("_t_userId") > 0),
-    ).drop("_train", "_t_movieId", "_t_userId")
+        # Few users and movies have candidates alone, so their table stays small.
+        bare = rows.groupBy(key).agg(F.bool_and(candidate).alias(f"_bare_{key}")).where(f"_bare_{key}")
+        out = out.join(sized(bare).for_join(), key, "left")
+        held = held & F.col(key).isNotNull() & F.col(f"_bare_{key}").isNull()
+    return out.withColumn("held_out", held).drop("_bare_movieId", "_bare_userId")
 
 
 def cover_folds(rows: DataFrame, fold: str = "fold") -> DataFrame:

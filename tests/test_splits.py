@@ -155,6 +155,13 @@ def three_ratings_each(spark, users: int):
     return spark.createDataFrame(rows, "userId long, movieId long, rating double, fold int")
 
 
+def test_holdout_stores_neither_ratings_nor_all_users(spark, stored):
+    rows = three_ratings_each(spark, 500)
+    found = splits.cover_holdout(splits.stratified_sample(rows.drop("fold"), 0.1))
+    assert found.count() == 1500 and found.where("held_out").count() > 100
+    assert max(stored, default=0) < 100
+
+
 def test_fold_coverage_stores_no_row_per_user(spark, stored):
     found = splits.cover_folds(three_ratings_each(spark, 500))
     assert found.where("held_out_fold = fold").count() == 1500
