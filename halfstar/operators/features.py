@@ -10,7 +10,7 @@
   row per label, or as one 0/1 column per label.
 
 All expressions are built-in column functions, so each step stays inside
-whole-stage code generation and adds no shuffle.
+whole-stage code generation. Only distinct genres texts are shuffled.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.calendar import add_time_features
 from halfstar.functions.values import movie_year
-from halfstar.session import broadcast_max_bytes, size_in_bytes
+from halfstar.session import broadcast_max_bytes, size_in_bytes, sized
 
 # The separator of labels inside the genres text, as a regular expression.
 GENRE_SEPARATOR = r"\|"
@@ -105,14 +105,12 @@ def distinct_labels(df: DataFrame) -> list[str]:
 def genre_indicators(df: DataFrame, labels: list[str], keep: list[str]) -> DataFrame:
     """One 0/1 int column per label: 1 if the row's genres contain it.
 
-    One narrow projection per row (no pivot, no shuffle): each indicator is an
-    ``array_contains`` over the split genres; null genres give 0 everywhere.
+    Each distinct genres text is split and searched once, and rows look up its
+    indicators. Null genres give 0 everywhere. No looked-up column can be null,
+    which keeps the code generated for a hundred columns small enough for the JIT.
     """
-    parts, names = split_genres(), label_columns(labels, keep)
-    cols = [
-        F.coalesce(F.array_contains(parts, F.lit(lab)), F.lit(False)).cast("int").alias(
-            names[lab]
-        )
-        for lab in labels
-    ]
-    return df.select(*keep, *cols)
+    names = label_columns(labels, keep)
+    held = [F.coalesce(F.array_contains(split_genres(), F.lit(lab)), F.lit(False)).cast("int").alias(names[lab]) for lab in labels]
+    texts = sized(df.select("genres").distinct().select(F.col("genres").alias("_held"), *held))
+    rows = df.select(*keep, F.col("genres").alias("_text"))
+    return rows.join(texts.for_join(), F.col("_text").eqNullSafe(F.col("_held"))).select(*keep, *[names[lab] for lab in labels])

@@ -114,6 +114,15 @@ def test_genre_indicators_can_be_written_when_labels_differ_in_case_alone(spark,
     assert held == {1: {"Children"}, 2: {"children", ""}, 3: {"genre_"}, 4: {"rating", "Timestamp"}}
 
 
+def test_genre_indicators_search_each_genres_text_once(spark):
+    df = spark.createDataFrame([(i, ["Drama|War", "War", None][i % 3]) for i in range(30)], "id int, genres string")
+    wide = features.genre_indicators(df, ["Drama", "War"], ["id"])
+    # What is left to do per row is a lookup.
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_contains" not in plan and "split(" not in plan
+    assert sorted(map(tuple, wide.collect())) == [(i, int(i % 3 == 0), int(i % 3 < 2)) for i in range(30)]
+
+
 def test_enrich_keeps_unknown_movies_with_null_text(spark):
     ratings = spark.createDataFrame([(1, 10, 4.0, 0), (1, 99, 3.0, 0)], "userId long, movieId long, rating double, timestamp long")
     movies = spark.createDataFrame([(10, "A (2000)", "Drama")], "movieId long, title string, genres string")
