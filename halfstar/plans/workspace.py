@@ -43,7 +43,8 @@ class Workspace:
         if not self.store.exists("clean_ratings"):
             valid, bad = cleaning.split_valid_ratings(self.raw("ratings"))
             self.store.write(bad, "ratings_quarantine")
-            self.store.write(cleaning.latest_per_pair(valid), "clean_ratings")
+            # A user's ratings are written next to each other, so that tasks sum them up before later jobs shuffle them.
+            self.store.write(cleaning.latest_per_pair(valid.repartition("userId")), "clean_ratings")
         return self.store.read("clean_ratings").select("userId", "movieId", "rating", "timestamp")
 
     def feed_events(self) -> DataFrame:
