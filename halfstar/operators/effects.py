@@ -33,8 +33,8 @@ left are coarse ones, rows are summed to one per combination of them, and the
 last stages read that table instead of the ratings. A fit of all six effects
 so reads the ratings three times; mu comes from the sums of the first stage. Effect
 tables are checkpointed to the shared folder and counted, then broadcast if
-their size allows, else shuffle-joined. Keys are matched null-safely: a null
-key is a group of its own.
+their size allows, else shuffle-joined. Ratings that lie in buckets by user are not
+shuffled for it. Keys are matched null-safely: a null key is a group of its own.
 """
 
 from __future__ import annotations
@@ -62,6 +62,7 @@ class EffectChain:
     variants: list[tuple[float, ...]]
     mu: list[float]
     tables: list[Sized] = field(default_factory=list)
+    null_key: list[bool] = field(default_factory=list)
     effect_index: list[dict[tuple, int]] = field(default_factory=list)
     sum_index: list[dict[tuple, int] | None] = field(default_factory=list)
 
@@ -91,8 +92,9 @@ def _prefixes(variants, k: int) -> dict[tuple, int]:
     return index
 
 
-def _join_stage(rows: DataFrame, key: str, j: int, table: Sized, group: Column | None) -> DataFrame:
-    cond = F.col(key).eqNullSafe(F.col(f"_k{j}"))
+def _join_stage(rows: DataFrame, key: str, j: int, table: Sized, group: Column | None, null_key: bool) -> DataFrame:
+    # Rows that lie in buckets by the key stay where they are only if it is compared plainly.
+    cond = F.col(key).eqNullSafe(F.col(f"_k{j}")) if null_key else F.col(key) == F.col(f"_k{j}")
     if group is not None:
         cond = cond & (group == F.col(f"_g{j}"))
     return rows.join(table.for_join(), cond, "left").drop(f"_k{j}", f"_g{j}")
@@ -112,7 +114,7 @@ def with_effects(
         raise ValueError("a chain fitted on several groups needs the row's group")
     g = group if chain.groups > 1 else None
     for j in range(since, upto):
-        rows = _join_stage(rows, chain.keys[j], j, chain.tables[j], g)
+        rows = _join_stage(rows, chain.keys[j], j, chain.tables[j], g, chain.null_key[j])
     return rows
 
 
@@ -196,6 +198,7 @@ def fit_chain(
             chain.sum_index.append(None)
         chain.effect_index.append(effects_k)
         chain.tables.append(sized(table))
+        chain.null_key.append(not chain.tables[k].df.where(F.col(f"_k{k}").isNull()).isEmpty())
     return chain
 
 

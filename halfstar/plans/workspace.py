@@ -8,6 +8,7 @@ Parquet scan instead of recomputing the cleaning and de-duplication.
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,12 @@ from halfstar.session import materialize, size_in_bytes
 from halfstar.sources import tables
 from halfstar.sources.store import TableStore
 
+CLEAN_SCHEMA = "userId long, movieId long, rating double, timestamp long"
+
+# Clean ratings in a bucket: one task reads it.
+ROWS_PER_BUCKET = 500_000
+LEAST_BUCKETS = 8
+
 
 class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -43,9 +50,10 @@ class Workspace:
         if not self.store.exists("clean_ratings"):
             valid, bad = cleaning.split_valid_ratings(self.raw("ratings"))
             self.store.write(bad, "ratings_quarantine")
-            # A user's ratings are written next to each other, so that tasks sum them up before later jobs shuffle them.
-            self.store.write(cleaning.latest_per_pair(valid.repartition("userId")), "clean_ratings")
-        return self.store.read("clean_ratings").select("userId", "movieId", "rating", "timestamp")
+            # A user's ratings lie in one bucket, so that later jobs sum them up, and look up the user's effect, where they lie.
+            buckets = max(LEAST_BUCKETS, math.ceil(self.raw("ratings").count() / ROWS_PER_BUCKET))
+            self.store.write_in_buckets(cleaning.latest_per_pair(valid.repartition(buckets, "userId")), "clean_ratings", "userId", buckets)
+        return self.store.read_in_buckets("clean_ratings", CLEAN_SCHEMA).select("userId", "movieId", "rating", "timestamp")
 
     def feed_events(self) -> DataFrame:
         """Feed events: first arrival per event_id, valid ratings only (quarantine written)."""

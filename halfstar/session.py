@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_MAX_BYTES = 128 << 20
 
 # Raise this when a job's stored tables change their meaning, so that older ones are not read.
-TABLE_VERSION = 4
+TABLE_VERSION = 5
 
 
 def shared_dir(spark: SparkSession) -> str:

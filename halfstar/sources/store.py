@@ -18,6 +18,7 @@ input files so give new, empty folders to the tables that read them, and to no o
 from __future__ import annotations
 
 import hashlib
+import threading
 import time
 import uuid
 from collections.abc import Callable
@@ -30,6 +31,9 @@ from halfstar.sources.tables import table_path
 
 WHOLE = "all"
 
+# Jobs submitted from several threads register a snapshot once.
+_REGISTERING = threading.Lock()
+
 INPUT_TABLES = ("ratings", "movies", "rating_lines", "movie_lines", "rating_feed")
 
 # What stored tables are built from, themselves or through others. Tables not listed read all inputs.
@@ -70,6 +74,10 @@ def part_name(value: str) -> str:
     return "p=" + "".join(out)
 
 
+def _registered_name(path: str) -> str:
+    return f"halfstar_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
+
+
 class TableStore:
     """Named snapshot tables under one root folder.
 
@@ -132,7 +140,9 @@ class TableStore:
         return f"{self.root}/{name}-{hashlib.sha1(state.encode()).hexdigest()[:10]}"
 
     # -- API -----------------------------------------------------------------
-    def write(self, df: DataFrame, name: str, part: str = WHOLE, partition_by: list[str] | None = None) -> str:
+    def write(
+        self, df: DataFrame, name: str, part: str = WHOLE, partition_by: list[str] | None = None, in_buckets: tuple[int, str] | None = None
+    ) -> str:
         """Write ``df`` as a new snapshot of ``name`` (or of one part of it).
 
         ``partition_by`` lays the snapshot out in Hive-style folders by those
@@ -142,9 +152,34 @@ class TableStore:
         writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+        if in_buckets:
+            writer.bucketBy(*in_buckets).sortBy(in_buckets[1]).format("parquet").option("path", target).saveAsTable(_registered_name(target))
+        else:
+            writer.parquet(target)
         return target
 
+    def write_in_buckets(self, df: DataFrame, name: str, key: str, buckets: int) -> None:
+        """Write ``df`` as a new snapshot of ``name`` in ``buckets`` by a hash of ``key``.
+
+        Later sums per ``key``, and joins by it with tables too large to broadcast, take the buckets as
+        they lie and don't shuffle the table again.
+        """
+        self.write(df.repartition(buckets, key), name, f"{key}.{buckets}", in_buckets=(buckets, key))
+
+    def read_in_buckets(self, name: str, schema: str) -> DataFrame:
+        """The rows of a table written by :meth:`write_in_buckets`, in its buckets.
+
+        Spark takes buckets only from its catalogue, so the snapshot is registered there as an external table.
+        """
+        path = self.latest_paths(name)[-1]
+        key, buckets = path.split("/")[-2].removeprefix("p=").rsplit(".", 1)
+        table = _registered_name(path)
+        with _REGISTERING:
+            if not self.spark.catalog.tableExists(table):
+                location = path.replace("\\", "\\\\").replace("'", "\\'")
+                self.spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'")
+        return self.spark.table(table)
+
     def latest_paths(self, name: str, wanted: Callable[[str], bool] = bool) -> list[str]:
         """The newest complete snapshot of each part whose folder name is ``wanted``."""
         base = self.path(name)
