@@ -20,12 +20,14 @@ from halfstar.operators.cleaning import PAIR, latest_per_pair
 from halfstar.sources.store import TableStore, part_name
 
 SCHEMA = "userId long, movieId long, rating double, timestamp long"
-ROWS_PER_BUCKET = 5_000_000
+# A task merges one bucket, so this bounds its memory.
+ROWS_PER_BUCKET = 500_000
 LEAST_BUCKETS = 16
 
 
 def _in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
-    bucket = F.pmod(F.xxhash64(*PAIR), F.lit(buckets)).cast("int").alias("bucket")
+    # The hash by which rows are dealt to tasks, so that each task gets one bucket.
+    bucket = F.pmod(F.hash(*PAIR), F.lit(buckets)).cast("int").alias("bucket")
     return rows.select("userId", "movieId", "rating", "timestamp", bucket)
 
 
@@ -34,7 +36,7 @@ def _write(store: TableStore, name: str, part: str, rows: DataFrame, sources: li
     record = store.spark.createDataFrame([(sources, buckets)], "sources array<string>, buckets int")
     store.write(record.coalesce(1), f"{name}_sources", part)
     # Rows of a bucket come together once, for the choice of the latest and for the write.
-    latest = latest_per_pair(rows.repartition("bucket"), keys=["bucket", *PAIR])
+    latest = latest_per_pair(rows.repartition(buckets, *PAIR), keys=["bucket", *PAIR])
     store.write(latest, name, part, partition_by=["bucket"])
 
 
