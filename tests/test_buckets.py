@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from halfstar.operators import effects
+from halfstar.plans import splits
 from halfstar.plans.workspace import CLEAN_SCHEMA, Workspace
 from halfstar.sources.store import TableStore, _registered_name
 
@@ -31,6 +32,15 @@ def test_large_user_effects_come_to_the_ratings(spark, folder):
             spark.conf.unset(name)
 
 
+def test_the_main_set_lies_in_buckets_by_user(spark, data_root):
+    ws = Workspace(spark, f"{data_root}/sf0.001")
+    main = splits.main_set(ws)
+    assert exchanges(main.groupBy("userId").count()) == 0
+    split = splits.validation_split(ws)
+    assert main.exceptAll(split.where("not in_validation").drop("in_validation")).isEmpty()
+    assert main.count() + split.where("in_validation").count() == ws.clean().count()
+
+
 def test_a_null_key_keeps_its_effect_in_a_shuffle_join(spark):
     rows = spark.createDataFrame([(None, 1.0), (None, 2.0), (1, 4.0)], "userId long, rating double")
     try:
