@@ -92,7 +92,7 @@ def _prefixes(variants, k: int) -> dict[tuple, int]:
     return index
 
 
-def _join_stage(rows: DataFrame, key: str, j: int, table: Sized, group: Column | None, null_key: bool) -> DataFrame:
+def _join_stage(rows: DataFrame, key: str, j: int, table: Sized, group: Column | None, null_key: bool = True) -> DataFrame:
     # Rows that lie in buckets by the key stay where they are only if it is compared plainly.
     cond = F.col(key).eqNullSafe(F.col(f"_k{j}")) if null_key else F.col(key) == F.col(f"_k{j}")
     if group is not None:
